@@ -54,48 +54,69 @@ def _z(c: Column) -> Column:
     return F.coalesce(c, F.lit(0))
 
 
-# ------------------------------------------------------------- peak hours
-
-def period_profile(tx: DataFrame) -> DataFrame:
-    """Finished rows per period: mean, p50 and p95 latency, n and error rate,
-    every measure rounded to 2 decimals."""
-    rows = one_per_transaction(tx, TS, "estado", LAT, where=is_done())
-    n = F.count(F.lit(1))
-    return (rows.groupBy(period_of(hour_of(TS)).alias("periodo")).agg(
-        exact_mean_rounded(LAT).alias("tiempo_promedio"),
-        round_half_away(F.percentile(LAT, 0.5), 2).alias("tiempo_mediano"),
-        round_half_away(F.percentile(LAT, 0.95), 2).alias("tiempo_p95"),
-        n.alias("num_transacciones"),
-        exact_round_ratio(count_where(is_fail()) * 100, n).alias("tasa_error"),
-    ).orderBy("periodo"))
-
-
-def _peak_cost_from(parts: DataFrame) -> DataFrame:
-    d = parts.where(F.col("finalizada"))
+def bottleneck_facts(parts: DataFrame) -> DataFrame:
+    """One row with every sum the four estimates need, from the partials.
+
+    The partials are first summed per payment method (a few rows) so that
+    the slowest and fastest method come out of the same aggregate as the
+    other sums; every estimate then reads this single row, and the whole
+    report is one plan branch over one scan.
+    """
+    done = F.col("finalizada")
     pk = F.col("periodo") == PEAK
     nm = F.col("periodo") == NORMAL
-    g = d.agg(
-        _z(_sum_where(pk, "n")).alias("peak_n"), _z(_sum_where(nm, "n")).alias("normal_n"),
-        _sum_where(pk, "lat_sum").alias("pl"), _sum_where(pk, "lat_n").alias("pc"),
-        _sum_where(nm, "lat_sum").alias("nl"), _sum_where(nm, "lat_n").alias("nc"),
-        _sum_where(pk, "n_fail").alias("pf"), _sum_where(nm, "n_fail").alias("nf"),
-    )
+    mt = F.col(MANUAL) == F.lit(True)
+    mf = F.col(MANUAL) == F.lit(False)
+    sums = {
+        "peak_n": (done & pk, "n"), "normal_n": (done & nm, "n"),
+        "pl": (done & pk, "lat_sum"), "pc": (done & pk, "lat_n"),
+        "nl": (done & nm, "lat_sum"), "nc": (done & nm, "lat_n"),
+        "pf": (done & pk, "n_fail"), "nf": (done & nm, "n_fail"),
+        "manual_n": (mt, "n"), "tl": (mt, "lat_sum"), "tc": (mt, "lat_n"),
+        "fl": (mf, "lat_sum"), "fc": (mf, "lat_n"),
+        "slow_n": (F.lit(True), "slow_n"), "total": (F.lit(True), "n"),
+        "slow_sum": (F.lit(True), "slow_sum"), "lat_sum": (F.lit(True), "lat_sum"),
+        "lat_n": (F.lit(True), "lat_n"), "slow_peak": (pk, "slow_n"), "slow_normal": (nm, "slow_n"),
+        "m_n": (done, "n"), "m_s": (done, "lat_sum"), "m_c": (done, "lat_n"),
+    }
+    per_method = parts.groupBy("metodo_pago").agg(
+        *[_sum_where(cond, c).alias(name) for name, (cond, c) in sums.items()])
+    media = exact_round_ratio(F.col("m_s"), F.col("m_c"))
+    per_method = per_method.withColumn("media", media)
+    has = F.col("media").isNotNull() & (F.col("m_n") > 0)
+    slow_key = F.when(has, F.struct(-F.col("media"), F.col("metodo_pago")))
+    fast_key = F.when(has, F.struct(F.col("media"), F.col("metodo_pago")))
+    counts = {"peak_n", "normal_n", "manual_n", "slow_n", "total", "slow_peak", "slow_normal"}
+    return per_method.agg(
+        *[(_z(F.sum(name)) if name in counts else F.sum(name)).alias(name)
+          for name in sums if not name.startswith("m_")],
+        F.min_by("metodo_pago", slow_key).alias("metodo_lento"),
+        F.min_by("metodo_pago", fast_key).alias("metodo_rapido"),
+        F.min_by("media", slow_key).alias("slow_mean"),
+        F.min_by("media", fast_key).alias("fast_mean"),
+        F.min_by("m_n", slow_key).alias("slow_method_n"))
+
+
+def _peak_hours() -> tuple[Column, Column, Column]:
     pm = exact_round_ratio(F.col("pl"), F.col("pc"))
     nmean = exact_round_ratio(F.col("nl"), F.col("nc"))
-    return g.select(
-        (safe_div(pm, nmean) - 1).alias("_ratio"),
+    return pm, nmean, ((pm - nmean) * F.col("peak_n") / 3600.0)
+
+
+def _peak_cost_from(facts: DataFrame) -> DataFrame:
+    pm, nmean, hours = _peak_hours()
+    return facts.select(
+        ((safe_div(pm, nmean) - 1) * 100).alias("incremento_tiempo_pct"),
         exact_round_ratio(F.col("nf") * 100, F.col("normal_n")).alias("tasa_error_normal"),
         exact_round_ratio(F.col("pf") * 100, F.col("peak_n")).alias("tasa_error_pico"),
         F.col("peak_n").alias("transacciones_pico"),
         safe_div(F.col("peak_n") * 100, F.col("peak_n") + F.col("normal_n")).alias("porcentaje_pico"),
-        ((pm - nmean) * F.col("peak_n") / 3600.0).alias("horas_perdidas"),
-    ).select((F.col("_ratio") * 100).alias("incremento_tiempo_pct"), "tasa_error_normal",
-             "tasa_error_pico", "transacciones_pico", "porcentaje_pico", "horas_perdidas")
+        hours.alias("horas_perdidas"))
 
 
 def peak_hour_cost(tx: DataFrame) -> DataFrame:
     """Slowdown and hours lost at peak relative to normal hours."""
-    return _peak_cost_from(bottleneck_partials(tx))
+    return _peak_cost_from(bottleneck_facts(bottleneck_partials(tx)))
 
 
 # ----------------------------------------------------------- manual review
@@ -117,25 +138,21 @@ def manual_review_profile(tx: DataFrame) -> DataFrame:
     ).orderBy(MANUAL)
 
 
-def _manual_cost_from(parts: DataFrame) -> DataFrame:
-    t = F.col(MANUAL) == F.lit(True)
-    f = F.col(MANUAL) == F.lit(False)
-    g = parts.agg(
-        _z(_sum_where(t, "n")).alias("manual_n"),
-        _sum_where(t, "lat_sum").alias("tl"), _sum_where(t, "lat_n").alias("tc"),
-        _sum_where(f, "lat_sum").alias("fl"), _sum_where(f, "lat_n").alias("fc"),
-    )
-    extra = exact_round_ratio(F.col("tl"), F.col("tc")) - exact_round_ratio(F.col("fl"), F.col("fc"))
-    return g.select(
+def _manual_extra() -> Column:
+    return exact_round_ratio(F.col("tl"), F.col("tc")) - exact_round_ratio(F.col("fl"), F.col("fc"))
+
+
+def _manual_cost_from(facts: DataFrame) -> DataFrame:
+    extra = _manual_extra()
+    return facts.select(
         F.col("manual_n").alias("transacciones_manuales"),
         extra.alias("segundos_extra"),
-        (extra * F.col("manual_n") / 3600.0).alias("horas_perdidas"),
-    )
+        (extra * F.col("manual_n") / 3600.0).alias("horas_perdidas"))
 
 
 def manual_review_cost(tx: DataFrame) -> DataFrame:
     """Extra seconds per manual review and the hours they cost."""
-    return _manual_cost_from(bottleneck_partials(tx))
+    return _manual_cost_from(bottleneck_facts(bottleneck_partials(tx)))
 
 
 # --------------------------------------------------------- payment methods
@@ -153,29 +170,16 @@ def payment_method_profile(tx: DataFrame) -> DataFrame:
     ).orderBy(F.desc_nulls_last("tiempo_promedio"), "metodo_pago"))
 
 
-def _method_cost_from(parts: DataFrame) -> DataFrame:
-    per = (parts.where(F.col("finalizada")).groupBy("metodo_pago")
-           .agg(F.sum("n").alias("n"), F.sum("lat_sum").alias("s"), F.sum("lat_n").alias("c"))
-           .withColumn("media", exact_round_ratio(F.col("s"), F.col("c")))
-           .where(F.col("media").isNotNull()))
-    slow_key = F.struct(-F.col("media"), F.col("metodo_pago"))
-    fast_key = F.struct(F.col("media"), F.col("metodo_pago"))
-    g = per.agg(
-        F.min_by("metodo_pago", slow_key).alias("metodo_lento"),
-        F.min_by("metodo_pago", fast_key).alias("metodo_rapido"),
-        F.min_by("media", slow_key).alias("_slow_mean"),
-        F.min_by("media", fast_key).alias("_fast_mean"),
-        F.min_by("n", slow_key).alias("transacciones_afectadas"),
-    )
-    gap = F.col("_slow_mean") - F.col("_fast_mean")
-    return g.select("metodo_lento", "metodo_rapido", gap.alias("diferencia_seg"),
-                    "transacciones_afectadas",
-                    (gap * F.col("transacciones_afectadas") / 3600.0).alias("horas_perdidas"))
+def _method_cost_from(facts: DataFrame) -> DataFrame:
+    gap = F.col("slow_mean") - F.col("fast_mean")
+    return facts.select("metodo_lento", "metodo_rapido", gap.alias("diferencia_seg"),
+                        F.col("slow_method_n").alias("transacciones_afectadas"),
+                        (gap * F.col("slow_method_n") / 3600.0).alias("horas_perdidas"))
 
 
 def payment_method_cost(tx: DataFrame) -> DataFrame:
     """Gap between the slowest and fastest method and the hours it costs."""
-    return _method_cost_from(bottleneck_partials(tx))
+    return _method_cost_from(bottleneck_facts(bottleneck_partials(tx)))
 
 
 # ------------------------------------------------------------- slow tail
@@ -207,30 +211,25 @@ def slow_breakdown(tx: DataFrame, over: int = 300, top_assets: int = 5) -> DataF
     return ops.unionByName(assets)
 
 
-def _slow_tail_from(parts: DataFrame) -> DataFrame:
-    g = parts.agg(
-        _z(F.sum("slow_n")).alias("slow_n"),
-        _z(F.sum("n")).alias("total"),
-        F.sum("slow_sum").alias("slow_sum"),
-        F.sum("lat_sum").alias("lat_sum"), F.sum("lat_n").alias("lat_n"),
-        _z(_sum_where(F.col("periodo") == PEAK, "slow_n")).alias("slow_peak"),
-        _z(_sum_where(F.col("periodo") == NORMAL, "slow_n")).alias("slow_normal"),
-    )
-    has = F.col("slow_n") > 0
+def _tail_hours() -> Column:
     m = safe_div(F.col("lat_sum"), F.col("lat_n"))
-    return g.select(
+    return F.when(F.col("slow_n") > 0, (F.col("slow_sum") - m * F.col("slow_n")) / 3600.0)
+
+
+def _slow_tail_from(facts: DataFrame) -> DataFrame:
+    has = F.col("slow_n") > 0
+    return facts.select(
         F.col("slow_n").alias("transacciones_lentas"),
         F.when(has, safe_div(F.col("slow_n") * 100, F.col("total"))).alias("porcentaje"),
         F.when(has, safe_div(F.col("slow_sum"), F.col("slow_n"))).alias("tiempo_promedio_lentas"),
         F.when(has, F.when(F.col("slow_peak") > F.col("slow_normal"), PEAK).otherwise(NORMAL))
         .alias("periodo_frecuente"),
-        F.when(has, (F.col("slow_sum") - m * F.col("slow_n")) / 3600.0).alias("horas_perdidas"),
-    )
+        _tail_hours().alias("horas_perdidas"))
 
 
 def slow_tail_cost(tx: DataFrame, over: int = 300) -> DataFrame:
     """Size of the slow tail and the hours it costs against the overall mean."""
-    return _slow_tail_from(bottleneck_partials(tx, over))
+    return _slow_tail_from(bottleneck_facts(bottleneck_partials(tx, over)))
 
 
 # ------------------------------------------------------------- saturation
@@ -271,46 +270,39 @@ def critical_hours(tx: DataFrame, k: int = 6) -> DataFrame:
 
 # ----------------------------------------------------------------- reports
 
-def _report_rows(parts: DataFrame, method_name: Column) -> DataFrame:
-    peak = _peak_cost_from(parts).select(
-        F.lit("Hora Pico (18-23h)").alias("nombre"),
-        F.col("transacciones_pico").cast("bigint").alias("transacciones_afectadas"),
-        F.col("horas_perdidas").alias("tiempo_desperdiciado_horas"),
-        F.lit(25).alias("impacto_estimado"))
-    manual = _manual_cost_from(parts).select(
-        F.lit("Validaciones Manuales").alias("nombre"),
-        F.col("transacciones_manuales").cast("bigint").alias("transacciones_afectadas"),
-        F.col("horas_perdidas").alias("tiempo_desperdiciado_horas"),
-        F.lit(30).alias("impacto_estimado"))
-    method = _method_cost_from(parts)
-    method = method.select(
-        method_name.alias("nombre"),
-        F.col("transacciones_afectadas").cast("bigint").alias("transacciones_afectadas"),
-        F.col("horas_perdidas").alias("tiempo_desperdiciado_horas"),
-        F.lit(15).alias("impacto_estimado"))
-    tail = _slow_tail_from(parts).select(
-        F.lit("Transacciones >5min").alias("nombre"),
-        F.col("transacciones_lentas").cast("bigint").alias("transacciones_afectadas"),
-        F.col("horas_perdidas").alias("tiempo_desperdiciado_horas"),
-        F.lit(20).alias("impacto_estimado"))
-    return manual.unionByName(peak).unionByName(tail).unionByName(method)
+def _report_rows(facts: DataFrame, method_name: Column,
+                 hours=lambda c: c) -> DataFrame:
+    """The four estimates as rows of one plan branch (explode of structs)."""
+    _, _, peak_hours = _peak_hours()
+    manual_hours = _manual_extra() * F.col("manual_n") / 3600.0
+    method_hours = (F.col("slow_mean") - F.col("fast_mean")) * F.col("slow_method_n") / 3600.0
+    rows = [
+        (F.lit("Validaciones Manuales"), F.col("manual_n"), manual_hours, 30),
+        (F.lit("Hora Pico (18-23h)"), F.col("peak_n"), peak_hours, 25),
+        (F.lit("Transacciones >5min"), F.col("slow_n"), _tail_hours(), 20),
+        (method_name, F.col("slow_method_n"), method_hours, 15),
+    ]
+    arr = F.array(*[F.struct(name.alias("nombre"),
+                             n.cast("bigint").alias("transacciones_afectadas"),
+                             hours(h.cast("double")).alias("tiempo_desperdiciado_horas"),
+                             F.lit(impact).alias("impacto_estimado"))
+                    for name, n, h, impact in rows])
+    return facts.select(F.explode(arr).alias("r")).select("r.*")
 
 
 def bottleneck_report(tx: DataFrame) -> DataFrame:
     """Four rows: hours lost to peak load, manual review, the slowest payment
     method and the over-300-second tail, by fixed impact descending."""
-    parts = bottleneck_partials(tx)
+    facts = bottleneck_facts(bottleneck_partials(tx))
     name = F.concat(F.lit("Método de Pago: "), F.col("metodo_lento"))
-    return _report_rows(parts, name).orderBy(F.desc("impacto_estimado"))
+    return _report_rows(facts, name).orderBy(F.desc("impacto_estimado"))
 
 
 def bottleneck_report_extended(tx: DataFrame) -> DataFrame:
     """The bottleneck report plus an hourly-saturation row; hours rounded to
     one decimal."""
-    parts = bottleneck_partials(tx)
-    base = _report_rows(parts, F.lit("Método de Pago Lento"))
-    base = base.withColumn("tiempo_desperdiciado_horas",
-                           round_half_away("tiempo_desperdiciado_horas", 1))
+    facts = bottleneck_facts(bottleneck_partials(tx))
+    base = _report_rows(facts, F.lit("Método de Pago Lento"), lambda h: round_half_away(h, 1))
     sat = critical_hours(tx).agg(
         F.coalesce(F.sum("num_transacciones"), F.lit(0)).cast("bigint").alias("transacciones_afectadas"))
     sat = sat.select(F.lit("Saturación Horaria").alias("nombre"), "transacciones_afectadas",

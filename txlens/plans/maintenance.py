@@ -71,7 +71,8 @@ def snapshot_tables(spark: SparkSession, source: str) -> DataFrame:
     paths = {"usuarios": f"{root}/usuarios", "transacciones": f"{root}/transacciones",
              "metricas_operativas": f"{root}/metricas_operativas"}
     write_parquet(users, paths["usuarios"])
-    write_parquet(tx.withColumn("fecha", F.to_date("timestamp_inicio")), paths["transacciones"], ["fecha"])
+    write_parquet(tx.withColumn("fecha", F.to_date("timestamp_inicio")), paths["transacciones"], ["fecha"],
+                  spread_by=("transaction_id",))
     write_parquet(hourly_rollup(tx), paths["metricas_operativas"], ["fecha"])
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("filas"))
              .select(F.lit(name).alias("tabla"), "filas") for name, p in paths.items()]
@@ -115,7 +116,8 @@ def apply_retention(spark: SparkSession, source: str) -> DataFrame:
     """Retained rows written to a new path partitioned by date."""
     kept = CH.apply_retention(_tx(spark, source))
     out = new_run_path(spark, "transacciones_retenidas")
-    write_parquet(kept.withColumn("fecha", F.to_date("timestamp_inicio")), out, ["fecha"])
+    write_parquet(kept.withColumn("fecha", F.to_date("timestamp_inicio")), out, ["fecha"],
+                  spread_by=("transaction_id",))
     return spark.read.parquet(out).select(*TRANSACTION_COLUMNS)
 
 

@@ -55,7 +55,7 @@ def ingest_transactions(tx: DataFrame, users: DataFrame, table_path: str,
     try:
         accepted = (classified.where(F.col("regla").isNull()).drop("regla")
                     .withColumn("fecha", F.to_date("timestamp_inicio")))
-        write_parquet(accepted, table_path, ["fecha"])
+        write_parquet(accepted, table_path, ["fecha"], spread_by=("transaction_id",))
         write_parquet(classified.where(F.col("regla").isNotNull()), quarantine_path)
     finally:
         classified.unpersist()
