@@ -29,11 +29,15 @@ def export_csv(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
     Results are small report tables; the file is written by a single task so
     that each report is one CSV file.
     """
-    if skip_empty and df.isEmpty():
-        return False
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
-    return True
+    df = df.persist()  # a small result: computed once for the check and the write
+    try:
+        if skip_empty and df.isEmpty():
+            return False
+        (df.coalesce(1).write.mode("overwrite").option("header", True)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+        return True
+    finally:
+        df.unpersist()
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
