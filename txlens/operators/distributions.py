@@ -37,61 +37,73 @@ def activity_heatmap(tx: DataFrame) -> DataFrame:
             .orderBy("dia_semana", "hora"))
 
 
-def _bins(values: DataFrame, value: str, bins: int, series: list[str]) -> DataFrame:
-    """Equal-width histogram of ``value`` per ``series`` key, each series on
-    its own min..max range.  Bin i covers [lo + i*w, lo + (i+1)*w); the last
-    bin also holds the maximum; a zero range widens to min-0.5 .. max+0.5.
-    Rows: series..., bin, desde, hasta, frecuencia (empty bins 0)."""
-    rng = values.groupBy(*series).agg(F.min(value).alias("_mn"), F.max(value).alias("_mx"))
+def _bins(freq: DataFrame, value: str, weight: str, bins: int, series: list[str],
+          extra: dict | None = None) -> DataFrame:
+    """Equal-width histogram from a frequency table (``series..., value,
+    weight``), each series on its own min..max range.  Bin i covers
+    [lo + i*w, lo + (i+1)*w); the last bin also holds the maximum; a zero
+    range widens to min-0.5 .. max+0.5.  ``extra`` adds per-series columns
+    (name -> function of the per-series window giving a column) to every
+    bin row.
+
+    The frequency table has one row per distinct value, so the binning and
+    the per-series windows run over aggregated rows, never over fact rows.
+    Rows: series..., bin, desde, hasta, frecuencia (empty bins 0), extra...
+    """
+    w = Window.partitionBy(*series)
+    extra = extra or {}
+    f = freq.select(*series, value, weight,
+                    F.min(value).over(w).alias("_mn"), F.max(value).over(w).alias("_mx"),
+                    *[make(w).alias(name) for name, make in extra.items()])
     same = F.col("_mn") == F.col("_mx")
-    rng = rng.select(*series,
-                     F.when(same, F.col("_mn") - 0.5).otherwise(F.col("_mn")).cast("double").alias("_lo"),
-                     F.when(same, F.col("_mx") + 0.5).otherwise(F.col("_mx")).cast("double").alias("_hi"))
-    # One row per series (bounded by the number of series): safe to broadcast.
-    joined = values.join(F.broadcast(rng), series, "inner")
+    f = (f.withColumn("_lo", F.when(same, F.col("_mn") - 0.5).otherwise(F.col("_mn")).cast("double"))
+         .withColumn("_hi", F.when(same, F.col("_mx") + 0.5).otherwise(F.col("_mx")).cast("double")))
     x = F.col(value).cast("double")
     idx = F.floor((x - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))).cast("int")
     idx = F.least(F.greatest(idx, F.lit(0)), F.lit(bins - 1))
-    counts = joined.groupBy(*series, idx.alias("bin")).agg(F.count(F.lit(1)).alias("frecuencia"))
-    grid = rng.select(*series, "_lo", "_hi",
-                      F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    w = (F.col("_hi") - F.col("_lo")) / bins
+    counts = f.groupBy(*series, idx.alias("bin")).agg(F.sum(weight).alias("frecuencia"))
+    keys = f.select(*series, "_lo", "_hi", *extra).distinct()
+    grid = keys.select(*series, "_lo", "_hi", *extra,
+                       F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    width = (F.col("_hi") - F.col("_lo")) / bins
     return (grid.join(counts, series + ["bin"], "left")
             .select(*series, "bin",
-                    (F.col("_lo") + F.col("bin") * w).alias("desde"),
-                    (F.col("_lo") + (F.col("bin") + 1) * w).alias("hasta"),
-                    F.coalesce("frecuencia", F.lit(0)).cast("bigint").alias("frecuencia")))
+                    (F.col("_lo") + F.col("bin") * width).alias("desde"),
+                    (F.col("_lo") + (F.col("bin") + 1) * width).alias("hasta"),
+                    F.coalesce("frecuencia", F.lit(0)).cast("bigint").alias("frecuencia"),
+                    *extra))
+
+
+def _latency_freq(tx: DataFrame, where, *series: str) -> DataFrame:
+    """(series..., latency, count) over each transaction once."""
+    vals = one_per_transaction(tx, *series, LAT, where=where & F.col(LAT).isNotNull())
+    return vals.groupBy(*series, LAT).agg(F.count(F.lit(1)).alias("_w"))
 
 
 def latency_histogram(tx: DataFrame, bins: int = 50) -> DataFrame:
     """Histogram of successful latencies with the overall mean and median."""
-    vals = (one_per_transaction(tx, LAT, where=is_ok() & F.col(LAT).isNotNull())
-            .withColumn("_serie", F.lit(0)))
-    h = _bins(vals, LAT, bins, ["_serie"])
-    stats = vals.groupBy("_serie").agg(F.avg(LAT).alias("media"),
-                                       F.percentile(LAT, 0.5).alias("mediana"))
-    # ``stats`` has one row: safe to broadcast.
-    return (h.join(F.broadcast(stats), "_serie")
-            .select("bin", "desde", "hasta", "frecuencia", "media", "mediana").orderBy("bin"))
+    freq = _latency_freq(tx, is_ok())
+    extra = {"media": lambda w: F.sum(F.col(LAT) * F.col("_w")).over(w) / F.sum("_w").over(w),
+             "mediana": lambda w: F.percentile(LAT, 0.5, F.col("_w")).over(w)}
+    return _bins(freq, LAT, "_w", bins, [], extra).orderBy("bin")
 
 
 def latency_histogram_by_asset(tx: DataFrame, assets: tuple[str, ...] = ("BTC", "ETH"),
                                bins: int = 30) -> DataFrame:
     """Per chosen asset, a histogram of its successful latencies on its own range."""
-    vals = one_per_transaction(tx, "cripto", LAT,
-                               where=is_ok() & F.col(LAT).isNotNull() & F.col("cripto").isin(*assets))
-    return _bins(vals, LAT, bins, ["cripto"]).orderBy("cripto", "bin")
+    freq = _latency_freq(tx, is_ok() & F.col("cripto").isin(*assets), "cripto")
+    return _bins(freq, LAT, "_w", bins, ["cripto"]).orderBy("cripto", "bin")
 
 
 def latency_shift_histogram(tx: DataFrame, time_cut: float = 0.227, bins: int = 40) -> DataFrame:
     """Histograms of finished latencies now ('antes') and scaled by
     ``1 - time_cut`` ('despues'), each on its own range; all rows used."""
-    vals = one_per_transaction(tx, LAT, where=is_done() & F.col(LAT).isNotNull())
-    both = (vals.select(F.col(LAT).cast("double").alias("v"),
-                        F.explode(F.array(F.lit("antes"), F.lit("despues"))).alias("serie"))
+    freq = _latency_freq(tx, is_done())
+    both = (freq.select(F.explode(F.array(F.lit("antes"), F.lit("despues"))).alias("serie"),
+                        F.col(LAT).cast("double").alias("v"), "_w")
             .withColumn("v", F.when(F.col("serie") == "despues", F.col("v") * (1 - time_cut))
                         .otherwise(F.col("v"))))
-    return _bins(both, "v", bins, ["serie"]).orderBy("serie", "bin")
+    return _bins(both, "v", "_w", bins, ["serie"]).orderBy("serie", "bin")
 
 
 def latency_box_stats(tx: DataFrame) -> DataFrame:
@@ -117,18 +129,17 @@ def latency_box_stats(tx: DataFrame) -> DataFrame:
 
 def latency_ecdf(tx: DataFrame) -> DataFrame:
     """Cumulative share of successful rows by latency value (the top of each
-    step), with the p95 on every row.  The running sum runs over one row per
-    distinct latency value, not over fact rows."""
-    vals = one_per_transaction(tx, LAT, where=is_ok() & F.col(LAT).isNotNull())
-    freq = vals.groupBy(LAT).agg(F.count(F.lit(1)).alias("frecuencia"))
-    p95 = vals.groupBy(F.lit(0).alias("_k")).agg(F.percentile(LAT, 0.95).alias("p95"))
+    step), with the p95 on every row.  The running sum and the p95 (from
+    the value counts) run over one row per distinct latency value, not over
+    fact rows."""
+    freq = _latency_freq(tx, is_ok()).withColumnRenamed("_w", "frecuencia")
     run = Window.orderBy(LAT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("frecuencia").over(Window.partitionBy())
-    steps = freq.select(F.lit(0).alias("_k"), LAT, "frecuencia",
-                        (F.sum("frecuencia").over(run) * 100.0 / total).alias("pct_acumulado"))
-    # ``p95`` has one row: safe to broadcast.
-    return (steps.join(F.broadcast(p95), "_k")
-            .select(LAT, "frecuencia", "pct_acumulado", "p95").orderBy(LAT))
+    every = Window.partitionBy()
+    return (freq.select(LAT, "frecuencia",
+                        (F.sum("frecuencia").over(run) * 100.0 / F.sum("frecuencia").over(every))
+                        .alias("pct_acumulado"),
+                        F.percentile(LAT, 0.95, F.col("frecuencia")).over(every).alias("p95"))
+            .orderBy(LAT))
 
 
 def asset_health(tx: DataFrame) -> DataFrame:
