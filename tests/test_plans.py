@@ -52,3 +52,24 @@ def test_only_needed_columns_are_read(spark, data_dir):
 
 def test_exports_module_imports():
     assert callable(exports.analysis_exports)
+
+
+def test_clean_table_skips_deduplication(spark, data_dir):
+    from txlens.operators.analyses import latency_by_hour
+    from txlens.sources.tables import mark_unique, read_table
+    tx = read_table(spark, os.path.join(data_dir, "sf0.001"), "transacciones")
+    assert "HashAggregate(keys=[transaction_id" in plan_text(latency_by_hour(tx))
+    assert "HashAggregate(keys=[transaction_id" not in plan_text(latency_by_hour(mark_unique(tx)))
+
+
+def test_loader_output_reports_without_copies(spark, data_dir):
+    import tempfile
+    from txlens.operators.analyses import overview
+    from txlens.sources import loaders as L
+    from txlens.sources.tables import read_table
+    folder = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    clean = L.ingest_transactions(read_table(spark, folder, "transacciones"),
+                                  read_table(spark, folder, "usuarios"), f"{out}/t", f"{out}/q")
+    assert "HashAggregate(keys=[transaction_id" not in plan_text(overview(clean))
+    assert overview(clean).first().total_transacciones == clean.count()

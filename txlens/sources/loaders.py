@@ -17,6 +17,7 @@ from txlens.functions.measures import STATES
 from txlens.operators.joins import skew_safe_join
 from txlens.schemas import TRANSACTION_COLUMNS, USER_COLUMNS
 from txlens.sources.files import write_parquet
+from txlens.sources.tables import read_clean_transactions
 
 TIERS = ("basico", "intermedio", "completo")
 ACCOUNT_STATES = ("activa", "suspendida", "cerrada")
@@ -59,8 +60,7 @@ def ingest_transactions(tx: DataFrame, users: DataFrame, table_path: str,
         write_parquet(classified.where(F.col("regla").isNotNull()), quarantine_path)
     finally:
         classified.unpersist()
-    spark = tx.sparkSession
-    return spark.read.parquet(table_path).select(*TRANSACTION_COLUMNS, "fecha")
+    return read_clean_transactions(tx.sparkSession, table_path).select(*TRANSACTION_COLUMNS, "fecha")
 
 
 def classify_users(users: DataFrame) -> DataFrame:

@@ -18,6 +18,22 @@ from pyspark.sql import functions as F
 from txlens.schemas import TABLES
 
 
+# Column-metadata flag saying that a frame holds each key once (set on the key
+# column, it survives projections, filters and joins).
+UNIQUE_FLAG = "txlens.unique"
+
+
+def mark_unique(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Declare that ``df`` holds each ``key`` once, e.g. the de-duplicated
+    table written by the transaction loader, so reports skip their
+    de-duplication shuffle."""
+    return df.withMetadata(key, {**df.schema[key].metadata, UNIQUE_FLAG: True})
+
+
+def is_unique(df: DataFrame, key: str = "transaction_id") -> bool:
+    return bool(df.schema[key].metadata.get(UNIQUE_FLAG, False)) if key in df.columns else False
+
+
 def table_path(source: str, table: str) -> str:
     return os.path.join(source, f"{table}.parquet")
 
@@ -34,6 +50,13 @@ def read_table(spark: SparkSession, source: str, table: str,
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def read_clean_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Read the loader's clean transactions table (partitioned by ``fecha``,
+    each transaction once) with its declared schema, marked unique."""
+    schema = TABLES["transacciones"].add("fecha", "date")
+    return mark_unique(spark.read.schema(schema).parquet(path))
+
+
 def scan_table(spark: SparkSession, source: str, table: str,
                since: str | dt.datetime | None = None,
                columns: list[str] | None = None,
@@ -66,9 +89,13 @@ def one_per_transaction(tx: DataFrame, *columns: str, where=None,
     taking ``distinct`` lets the filter reach the scan, keeps only the needed
     columns in the shuffle and removes copies map-side (hash aggregate with
     partial merge) before the exchange.  The key is always kept so that two
-    different transactions with equal values are never merged.
+    different transactions with equal values are never merged.  A frame
+    marked with :func:`mark_unique` (the loader's clean table) skips the
+    shuffle altogether.
     """
+    unique = is_unique(tx, key)
     if where is not None:
         tx = tx.where(where)
     cols = [key] + [c for c in columns if c != key]
-    return tx.select(*cols).distinct()
+    rows = tx.select(*cols)
+    return rows if unique else rows.distinct()
