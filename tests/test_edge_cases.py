@@ -184,3 +184,33 @@ def test_dirty_rows_each_break_one_rule(spark):
          "logs_sistema": logs}).collect()}
     assert fk["transacciones.user_id"] == 1
     assert Q.check_invariants(t).first().monto_negativo == 1
+
+
+def test_conform_fills_omitted_columns_and_keeps_explicit_nulls(spark):
+    from decimal import Decimal
+    from txlens.sources.tables import conform
+    # Made-up insert rows: one omits the fee, one states it as NULL; the
+    # amount arrives as text and the id as a 32-bit int.
+    rows = spark.createDataFrame(
+        [(1, 5, "100.50", None), (2, 5, "7", None)],
+        "transaction_id int, user_id int, monto_usd string, estado string")
+    omitted = conform(rows.drop("estado"), "transacciones", "2024-08-01 12:00:00").orderBy("transaction_id")
+    r = omitted.first()
+    assert omitted.columns[:3] == ["transaction_id", "user_id", "tipo_operacion"]
+    assert dict(omitted.dtypes)["transaction_id"] == "bigint"
+    assert r.monto_usd == Decimal("100.50") and r.comision_usd == Decimal("0.00")
+    assert r.estado == "pendiente" and r.flagged_fraude is False and r.confirmaciones_blockchain == 0
+    assert r.created_at == dt.datetime(2024, 8, 1, 12) and r.timestamp_inicio == dt.datetime(2024, 8, 1, 12)
+    assert r.cripto is None and r.timestamp_completado is None
+    explicit = conform(rows, "transacciones", "2024-08-01 12:00:00")
+    assert explicit.where("estado IS NULL").count() == 2
+
+
+def test_clean_table_reader_leaves_declared_schema_alone(spark, tmp_path):
+    from txlens.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
+    from txlens.sources.tables import read_clean_transactions
+    before = list(TRANSACTIONS.fieldNames())
+    spark.createDataFrame([], TRANSACTIONS).write.parquet(str(tmp_path / "t"))
+    read_clean_transactions(spark, str(tmp_path / "t"))
+    read_clean_transactions(spark, str(tmp_path / "t"))
+    assert TRANSACTIONS.fieldNames() == before == TRANSACTION_COLUMNS

@@ -875,6 +875,11 @@ FROM w GROUP BY 1
 # Query name -> SQL.  Queries whose result is approximate by design, whose
 # choice among rows is left open, or whose output is a list of written files
 # have no entry.
+# The incoming batch as inserted rows: every declared column is present, so
+# conforming it changes types only, never values.
+CONFORM_BATCH = "SELECT * FROM transacciones_lote"
+
+
 BY_QUERY: dict[str, str] = {
     "overview": OVERVIEW, "users_by_tier": USERS_BY_TIER, "top_active_users": TOP_ACTIVE_USERS,
     "latency_by_hour": LATENCY_BY_HOUR, "slow_transactions": SLOW_TRANSACTIONS,
@@ -912,5 +917,5 @@ BY_QUERY: dict[str, str] = {
     "stream_user_stats": STREAM_USER_STATS, "ingest_transactions": INGEST_TRANSACTIONS,
     "load_users": LOAD_USERS, "snapshot_tables": SNAPSHOT_TABLES,
     "cascade_delete_users": CASCADE_DELETE_USERS, "stream_hourly_metrics": STREAM_HOURLY_METRICS,
-    "stream_last_hour": STREAM_LAST_HOUR,
+    "stream_last_hour": STREAM_LAST_HOUR, "conform": CONFORM_BATCH,
 }

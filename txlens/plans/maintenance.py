@@ -22,9 +22,11 @@ from txlens.plans.common import table
 from txlens.plans.common import transactions as _tx
 from txlens.plans.common import users as _users
 from txlens.schemas import TRANSACTION_COLUMNS
-from txlens.session import new_run_path, work_path
+from txlens.session import apply_recommended_conf, new_run_path, work_path
 from txlens.sources import loaders as L
 from txlens.sources.files import write_parquet
+from txlens.sources.tables import conform as conform_rows
+from txlens.sources.tables import table_path
 
 
 def _source_key(source: str) -> str:
@@ -37,6 +39,18 @@ def _all_tables(spark: SparkSession, source: str, names: tuple[str, ...]) -> dic
 
 # ---------------------------------------------------------------- loaders
 
+# Insert time given to the incoming batch's omitted stamp columns.
+BATCH_AS_OF = "2025-01-01 00:00:00"
+
+
+def conform(spark: SparkSession, source: str) -> DataFrame:
+    """The incoming transaction batch, read as its files store it, shaped
+    into the transactions table's columns, types and defaults."""
+    apply_recommended_conf(spark)
+    raw = spark.read.parquet(table_path(source, "transacciones_lote"))
+    return conform_rows(raw, "transacciones_lote", BATCH_AS_OF)
+
+
 def ingest_transactions(spark: SparkSession, source: str) -> DataFrame:
     key = _source_key(source)
     return L.ingest_transactions(_tx(spark, source), _users(spark, source),

@@ -126,3 +126,26 @@ TABLES: dict[str, T.StructType] = {
 
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 USER_COLUMNS = [f.name for f in USERS.fields]
+
+
+# Marker for a column whose default is the insert time.
+NOW = object()
+
+# Column defaults of each table, applied when an insert omits the column:
+# the insert time for creation and update stamps, the initial state, zero
+# counters and fees, and unset flags.
+TABLE_DEFAULTS: dict[str, dict[str, object]] = {
+    "usuarios": {
+        "fecha_registro": NOW, "estado_cuenta": "activa", "total_transacciones": 0,
+        "volumen_total_usd": "0.00", "created_at": NOW, "updated_at": NOW,
+    },
+    "transacciones": {
+        "comision_usd": "0.00", "timestamp_inicio": NOW, "estado": "pendiente",
+        "requiere_validacion_manual": False, "confirmaciones_blockchain": 0,
+        "flagged_fraude": False, "created_at": NOW, "updated_at": NOW,
+    },
+    "validaciones": {"timestamp_validacion": NOW, "created_at": NOW},
+    "logs_sistema": {"timestamp": NOW, "created_at": NOW},
+    "configuracion_sistema": {"updated_at": NOW},
+}
+TABLE_DEFAULTS["transacciones_lote"] = TABLE_DEFAULTS["transacciones"]

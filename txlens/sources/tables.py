@@ -14,8 +14,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txlens.schemas import TABLES
+from txlens.schemas import NOW, TABLE_DEFAULTS, TABLES
 
 
 # Column-metadata flag saying that a frame holds each key once (set on the key
@@ -53,10 +54,32 @@ def read_table(spark: SparkSession, source: str, table: str,
 def read_clean_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Read the loader's clean transactions table (partitioned by ``fecha``,
     each transaction once) with its declared schema, marked unique."""
-    schema = TABLES["transacciones"].add("fecha", "date")
+    schema = T.StructType([*TABLES["transacciones"].fields, T.StructField("fecha", T.DateType())])
     return mark_unique(spark.read.schema(schema).parquet(path))
 
 
+def conform(df: DataFrame, table: str, as_of: str | dt.datetime) -> DataFrame:
+    """Shape ``df`` as rows to insert into ``table``: the declared columns
+    in their order and types, each column the frame omits filled with the
+    table's default (``NOW()`` defaults become ``as_of``).  A NULL that the
+    frame carries stays NULL, as an explicit NULL does on insert; a column
+    with no default that the frame omits is NULL.  Extra columns are
+    dropped.  One projection: it fuses into the scan's codegen stage."""
+    now = F.lit(as_of).cast("timestamp_ntz")
+    defaults = TABLE_DEFAULTS.get(table, {})
+    cols = []
+    for field in TABLES[table].fields:
+        if field.name in df.columns:
+            value = F.col(field.name)
+        elif field.name in defaults:
+            d = defaults[field.name]
+            value = now if d is NOW else F.lit(d)
+        else:
+            value = F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def scan_table(spark: SparkSession, source: str, table: str,
                since: str | dt.datetime | None = None,
                columns: list[str] | None = None,
