@@ -79,3 +79,59 @@ def executive_dashboard(spark: SparkSession, source: str) -> DataFrame:
         "reporte cuellos botella": B.bottleneck_report(tx),
     }
     return _export_all(spark, new_run_path(spark, "dashboard"), datasets, "dashboard_")
+
+
+# ---------------------------------------------------------------- databases
+
+# Table names the relational export writes, by dataset.
+DATABASE_TABLES = {"usuarios": "usuarios", "transacciones": "transacciones",
+                   "metricas_operativas": "metricas_operativas"}
+
+
+def export_to_database(spark: SparkSession, source: str, url: str,
+                       properties: dict[str, str] | None = None, batch: int = 1000,
+                       connections: int | None = None) -> DataFrame:
+    """Append users, transactions and the hourly metrics rollup to a
+    relational database through Spark's JDBC sink.
+
+    Every task inserts its own partition in batches of ``batch`` rows;
+    ``connections`` caps how many tasks write at once so that a large
+    cluster does not open thousands of connections to one database.
+    Returns one row per table with the number of rows appended.
+    """
+    from txlens.sources.jdbc import write_jdbc
+    datasets = {"usuarios": _users(spark, source), "transacciones": _tx(spark, source),
+                "metricas_operativas": R.hourly_metrics(_tx(spark, source))}
+    counts = []
+    for name, df in datasets.items():
+        df = df.persist()  # counted and written from one computation
+        try:
+            n = df.count()
+            write_jdbc(df, url, DATABASE_TABLES[name], batch=batch,
+                       properties=properties, num_partitions=connections)
+        finally:
+            df.unpersist()
+        counts.append((DATABASE_TABLES[name], n))
+    return spark.createDataFrame(counts, "tabla string, filas long")
+
+
+def import_from_database(spark: SparkSession, url: str, table_or_query: str,
+                         partition_column: str, properties: dict[str, str] | None = None,
+                         num_partitions: int = 64, schema: str | None = None) -> DataFrame:
+    """Read a database table, or a SELECT, into a typed frame split across
+    ``num_partitions`` tasks by ranges of the numeric ``partition_column``.
+
+    The column's bounds are read first with one small MIN/MAX query so that
+    the ranges cover every row; rows outside the bounds would still be read
+    by the first and last range.
+    """
+    from txlens.sources.jdbc import read_jdbc
+    inner = table_or_query.strip()
+    base = f"({inner}) AS b" if inner.lower().startswith("select") else inner
+    bounds = read_jdbc(spark, url,
+                       f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {base}",
+                       properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        return read_jdbc(spark, url, table_or_query, properties=properties, schema=schema)
+    return read_jdbc(spark, url, table_or_query, partition_column, int(bounds["lo"]),
+                     int(bounds["hi"]) + 1, num_partitions, properties, schema)
