@@ -71,3 +71,23 @@ def test_blocked_delete_reports_all_tables(spark):
     rep = {r.tabla: (r.filas, r.bloqueado) for r in CH.cascade_delete_users(u, t, val, logs).collect()}
     assert rep == {"usuarios": (1, True), "transacciones": (2, True), "validaciones": (1, True),
                    "logs_sistema": (1, True)}
+
+
+def test_analysis_exports_round_trip(spark, data_dir):
+    """Every manifest entry marked written exists, and each CSV read back
+    holds the same rows as the analysis it names."""
+    from tests.compare import rows_of, same
+    from txlens.plans import exports
+    from txlens.plans.common import transactions
+    src = os.path.join(data_dir, "sf0.001")
+    manifest = exports.analysis_exports(spark, src).collect()
+    assert [r.nombre for r in manifest] == list(exports.STANDARD_ANALYSES)
+    tx = transactions(spark, src)
+    for r in manifest:
+        expected = exports.STANDARD_ANALYSES[r.nombre](tx)
+        if not r.exportado:
+            assert expected.isEmpty()
+            continue
+        back = (spark.read.option("header", True).schema(expected.schema)
+                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(r.archivo))
+        assert same(rows_of(back.collect()), rows_of(expected.collect())), r.nombre

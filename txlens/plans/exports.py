@@ -1,8 +1,8 @@
 """Composite jobs: the standard analysis exports and the executive
 dashboard datasets.
 
-Each dataset is its own distributed job; the driver only loops over the
-list of reports and writes each result where it belongs.  Results are small
+Each dataset is its own distributed job; a few are submitted at a time
+from driver threads and each result is written where it belongs.  Results are small
 aggregates, so every CSV is written by one task.  The returned manifest
 lists what was written.
 """
@@ -10,6 +10,7 @@ lists what was written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +45,18 @@ STANDARD_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Reports exported at the same time.  Each is a small job whose last stages
+# use few tasks, so submitting several at once keeps the cluster busy.
+CONCURRENT_EXPORTS = 4
+
+
 def _export_all(spark: SparkSession, root: str, datasets: dict[str, DataFrame],
                 prefix: str) -> DataFrame:
-    rows = []
-    for title, df in datasets.items():
-        path = f"{root}/{export_name(title, prefix)}"
-        rows.append((title, path, export_csv(df, path)))
+    paths = {title: f"{root}/{export_name(title, prefix)}" for title in datasets}
+    with ThreadPoolExecutor(max_workers=min(CONCURRENT_EXPORTS, max(len(datasets), 1))) as pool:
+        written = {title: pool.submit(export_csv, df, paths[title])
+                   for title, df in datasets.items()}
+        rows = [(title, paths[title], written[title].result()) for title in datasets]
     return spark.createDataFrame(rows, MANIFEST)
 
 
