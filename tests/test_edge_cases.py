@@ -214,3 +214,27 @@ def test_clean_table_reader_leaves_declared_schema_alone(spark, tmp_path):
     read_clean_transactions(spark, str(tmp_path / "t"))
     read_clean_transactions(spark, str(tmp_path / "t"))
     assert TRANSACTIONS.fieldNames() == before == TRANSACTION_COLUMNS
+
+
+def test_retention_cohorts_count_each_user_once_per_month(spark):
+    u = B.users(spark, [
+        {"user_id": 1, "fecha_registro": dt.datetime(2024, 6, 30, 23, 59)},
+        {"user_id": 1, "fecha_registro": dt.datetime(2024, 7, 2)},  # repeated key: earliest stamp wins
+        {"user_id": 2, "fecha_registro": dt.datetime(2024, 6, 1)},
+        {"user_id": 3, "fecha_registro": dt.datetime(2024, 8, 15)},
+    ])
+    t = B.tx(spark, [
+        {"transaction_id": 10, "user_id": 1, "timestamp_inicio": dt.datetime(2024, 7, 1)},
+        {"transaction_id": 10, "user_id": 1, "timestamp_inicio": dt.datetime(2024, 7, 1)},  # copy
+        {"transaction_id": 11, "user_id": 1, "timestamp_inicio": dt.datetime(2024, 7, 31, 23, 59)},
+        {"transaction_id": 12, "user_id": 2, "timestamp_inicio": dt.datetime(2024, 8, 1)},
+        {"transaction_id": 13, "user_id": 3, "timestamp_inicio": dt.datetime(2024, 7, 20)},
+        {"transaction_id": 14, "user_id": 99, "timestamp_inicio": dt.datetime(2024, 7, 5)},  # unknown user
+    ])
+    got = [tuple(r) for r in A.user_retention_cohorts(t, u).collect()]
+    june, july, aug = dt.date(2024, 6, 1), dt.date(2024, 7, 1), dt.date(2024, 8, 1)
+    assert got == [
+        (june, 2, july, 1, 1, 50.0),
+        (june, 2, aug, 2, 1, 50.0),
+        (aug, 1, july, -1, 1, 100.0),
+    ]

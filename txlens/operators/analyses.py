@@ -619,3 +619,39 @@ def top_assets(tx: DataFrame, as_of: str | dt.datetime = "2025-01-01 00:00:00",
         F.avg(_ok_lat()).alias("tiempo_promedio_seg"),
         err_pct().alias("tasa_error_pct"),
     ).orderBy(F.desc("volumen_total_usd"), "cripto"))
+
+
+def _month_index(c: str | Column) -> Column:
+    return F.year(c) * 12 + F.month(c)
+
+
+def user_retention_cohorts(tx: DataFrame, users: DataFrame) -> DataFrame:
+    """Monthly retention by registration cohort.
+
+    A user's cohort is the month of their earliest registration stamp; a
+    user is active in a month when any of their transactions started in it.
+    One row per cohort and activity month: cohort size, months since the
+    cohort month (negative when activity precedes registration), active
+    users and their share of the cohort (2dp).
+
+    Activity is reduced to distinct (user, month) pairs map-side before
+    the join to the users, so a very active account contributes one row
+    per month to the join, not one per transaction.
+    """
+    cohort = (users.where(F.col("fecha_registro").isNotNull())
+              .groupBy("user_id").agg(F.trunc(F.min("fecha_registro"), "month").alias("cohorte")))
+    size = cohort.groupBy("cohorte").agg(F.count(F.lit(1)).alias("usuarios_cohorte"))
+    active = (tx.where(F.col(TS).isNotNull() & F.col("user_id").isNotNull())
+              .select("user_id", F.trunc(TS, "month").alias("mes_actividad"))
+              .distinct())
+    cells = (active.join(cohort, "user_id", "inner")
+             .groupBy("cohorte", "mes_actividad")
+             .agg(F.count(F.lit(1)).alias("usuarios_activos")))
+    return (cells.join(size, "cohorte", "inner")
+            .select("cohorte", "usuarios_cohorte", "mes_actividad",
+                    (_month_index("mes_actividad") - _month_index("cohorte"))
+                    .cast("int").alias("meses_desde_registro"),
+                    "usuarios_activos",
+                    exact_round_ratio(F.col("usuarios_activos") * 100, "usuarios_cohorte", 2)
+                    .alias("retencion_pct"))
+            .orderBy("cohorte", "mes_actividad"))

@@ -880,7 +880,24 @@ FROM w GROUP BY 1
 CONFORM_BATCH = "SELECT * FROM transacciones_lote"
 
 
+USER_RETENTION_COHORTS = f"""
+WITH u AS (SELECT user_id, CAST(date_trunc('month', min(fecha_registro)) AS DATE) AS cohorte
+           FROM usuarios WHERE fecha_registro IS NOT NULL GROUP BY user_id),
+     s AS (SELECT cohorte, count(*) AS usuarios_cohorte FROM u GROUP BY cohorte),
+     a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', timestamp_inicio) AS DATE) AS mes_actividad
+           FROM transacciones WHERE timestamp_inicio IS NOT NULL AND user_id IS NOT NULL)
+SELECT u.cohorte, s.usuarios_cohorte, a.mes_actividad,
+  CAST((year(a.mes_actividad) * 12 + month(a.mes_actividad))
+       - (year(u.cohorte) * 12 + month(u.cohorte)) AS INTEGER) AS meses_desde_registro,
+  count(*) AS usuarios_activos,
+  {_ratio2("100 * count(*)", "s.usuarios_cohorte")} AS retencion_pct
+FROM a JOIN u USING (user_id) JOIN s USING (cohorte)
+GROUP BY u.cohorte, s.usuarios_cohorte, a.mes_actividad
+ORDER BY cohorte, mes_actividad
+"""
+
 BY_QUERY: dict[str, str] = {
+    "user_retention_cohorts": USER_RETENTION_COHORTS,
     "overview": OVERVIEW, "users_by_tier": USERS_BY_TIER, "top_active_users": TOP_ACTIVE_USERS,
     "latency_by_hour": LATENCY_BY_HOUR, "slow_transactions": SLOW_TRANSACTIONS,
     "peak_vs_normal": PEAK_VS_NORMAL, "by_operation": BY_OPERATION, "swap_pairs": SWAP_PAIRS,

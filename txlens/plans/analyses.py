@@ -148,3 +148,7 @@ def daily_from_hourly(spark: SparkSession, source: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, source: str) -> DataFrame:
     return R.executive_kpis(_tx(spark, source), _users(spark, source))
+
+
+def user_retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    return A.user_retention_cohorts(_tx(spark, source), _users(spark, source))
