@@ -238,3 +238,26 @@ def test_retention_cohorts_count_each_user_once_per_month(spark):
         (june, 2, aug, 2, 1, 50.0),
         (aug, 1, july, -1, 1, 100.0),
     ]
+
+
+def test_settlement_lag_means_and_maxima(spark):
+    start = dt.datetime(2024, 7, 1, 10)
+    t = B.tx(spark, [
+        {"transaction_id": 1, "network": "Bitcoin", "requiere_validacion_manual": True,
+         "fecha_validacion_manual": start + dt.timedelta(seconds=10),
+         "timestamp_completado": start + dt.timedelta(seconds=20)},
+        {"transaction_id": 1, "network": "Bitcoin", "requiere_validacion_manual": True,
+         "fecha_validacion_manual": start + dt.timedelta(seconds=10),
+         "timestamp_completado": start + dt.timedelta(seconds=20)},  # copy
+        {"transaction_id": 2, "network": "Bitcoin", "requiere_validacion_manual": False,
+         "fecha_validacion_manual": None,
+         "timestamp_completado": start + dt.timedelta(seconds=5, microseconds=5000)},
+        {"transaction_id": 3, "network": None, "timestamp_completado": None},
+    ])
+    got = {r.network: r for r in A.settlement_lag(t).collect()}
+    btc = got["Bitcoin"]
+    assert (btc.num_transacciones, btc.con_validacion_manual, btc.validadas, btc.completadas) == (2, 1, 1, 2)
+    assert btc.espera_validacion_promedio_seg == 10.0 and btc.espera_validacion_max_seg == 10.0
+    assert btc.tiempo_completado_promedio_seg == 12.5 and btc.tiempo_completado_max_seg == 20.0
+    none = got[None]
+    assert none.completadas == 0 and none.tiempo_completado_promedio_seg is None

@@ -655,3 +655,41 @@ def user_retention_cohorts(tx: DataFrame, users: DataFrame) -> DataFrame:
                     exact_round_ratio(F.col("usuarios_activos") * 100, "usuarios_cohorte", 2)
                     .alias("retencion_pct"))
             .orderBy("cohorte", "mes_actividad"))
+
+
+def _micros_between(start: str, end: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+
+
+def settlement_lag(tx: DataFrame) -> DataFrame:
+    """Where settlement waits, per payment method and network: how many
+    transactions needed manual review and were validated, the mean and
+    longest wait from start to manual validation, and the mean and longest
+    time from start to completion (seconds, means 2dp exact).
+
+    Means come from summed microseconds and counts, maxima from one max per
+    group, so the partial aggregates stay a few numbers per group whatever
+    the group's size.
+    """
+    rows = one_per_transaction(tx, "metodo_pago", "network", TS, "fecha_validacion_manual",
+                               "timestamp_completado", "requiere_validacion_manual")
+    wait = F.when(F.col("fecha_validacion_manual").isNotNull() & F.col(TS).isNotNull(),
+                  _micros_between(TS, "fecha_validacion_manual"))
+    done = F.when(F.col("timestamp_completado").isNotNull() & F.col(TS).isNotNull(),
+                  _micros_between(TS, "timestamp_completado"))
+    g = rows.groupBy("metodo_pago", "network").agg(
+        F.count(F.lit(1)).alias("num_transacciones"),
+        count_where(F.col("requiere_validacion_manual")).alias("con_validacion_manual"),
+        F.count(wait).alias("validadas"),
+        F.sum(wait).alias("_wait_sum"), F.max(wait).alias("_wait_max"),
+        F.count(done).alias("completadas"),
+        F.sum(done).alias("_done_sum"), F.max(done).alias("_done_max"),
+    )
+    return g.select(
+        "metodo_pago", "network", "num_transacciones", "con_validacion_manual", "validadas",
+        exact_round_ratio("_wait_sum", F.col("validadas") * 1_000_000, 2).alias("espera_validacion_promedio_seg"),
+        (F.col("_wait_max") / 1e6).alias("espera_validacion_max_seg"),
+        "completadas",
+        exact_round_ratio("_done_sum", F.col("completadas") * 1_000_000, 2).alias("tiempo_completado_promedio_seg"),
+        (F.col("_done_max") / 1e6).alias("tiempo_completado_max_seg"),
+    ).orderBy("metodo_pago", "network")

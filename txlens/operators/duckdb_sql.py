@@ -880,6 +880,24 @@ FROM w GROUP BY 1
 CONFORM_BATCH = "SELECT * FROM transacciones_lote"
 
 
+SETTLEMENT_LAG = f"""
+SELECT metodo_pago, network, num_transacciones, con_validacion_manual, validadas,
+  {_ratio2("wait_sum", "validadas * 1000000")} AS espera_validacion_promedio_seg,
+  wait_max / 1e6 AS espera_validacion_max_seg,
+  completadas,
+  {_ratio2("done_sum", "completadas * 1000000")} AS tiempo_completado_promedio_seg,
+  done_max / 1e6 AS tiempo_completado_max_seg
+FROM (SELECT metodo_pago, network, count(*) AS num_transacciones,
+        count(*) FILTER (WHERE requiere_validacion_manual) AS con_validacion_manual,
+        count(w) AS validadas, sum(w) AS wait_sum, max(w) AS wait_max,
+        count(d) AS completadas, sum(d) AS done_sum, max(d) AS done_max
+      FROM (SELECT *, date_diff('microsecond', timestamp_inicio, fecha_validacion_manual) AS w,
+                   date_diff('microsecond', timestamp_inicio, timestamp_completado) AS d
+            FROM {TX})
+      GROUP BY metodo_pago, network)
+ORDER BY metodo_pago NULLS FIRST, network NULLS FIRST
+"""
+
 USER_RETENTION_COHORTS = f"""
 WITH u AS (SELECT user_id, CAST(date_trunc('month', min(fecha_registro)) AS DATE) AS cohorte
            FROM usuarios WHERE fecha_registro IS NOT NULL GROUP BY user_id),
@@ -897,6 +915,7 @@ ORDER BY cohorte, mes_actividad
 """
 
 BY_QUERY: dict[str, str] = {
+    "settlement_lag": SETTLEMENT_LAG,
     "user_retention_cohorts": USER_RETENTION_COHORTS,
     "overview": OVERVIEW, "users_by_tier": USERS_BY_TIER, "top_active_users": TOP_ACTIVE_USERS,
     "latency_by_hour": LATENCY_BY_HOUR, "slow_transactions": SLOW_TRANSACTIONS,

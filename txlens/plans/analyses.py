@@ -152,3 +152,7 @@ def executive_kpis(spark: SparkSession, source: str) -> DataFrame:
 
 def user_retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return A.user_retention_cohorts(_tx(spark, source), _users(spark, source))
+
+
+def settlement_lag(spark: SparkSession, source: str) -> DataFrame:
+    return A.settlement_lag(_tx(spark, source))
