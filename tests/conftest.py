@@ -30,6 +30,7 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", scratch)
          .config("spark.driver.memory", "4g")
+         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd"))
