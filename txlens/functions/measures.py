@@ -10,6 +10,8 @@ measures once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ __all__ = [
     "OK", "FAIL", "DONE_STATES", "STATES", "PEAK", "NORMAL",
     "col", "is_ok", "is_fail", "is_done", "hour_of", "period_of",
     "round_half_away", "exact_round_ratio", "exact_mean_rounded", "err_pct", "ok_volume",
-    "count_where", "mean_where", "pct", "safe_div", "money",
+    "count_where", "mean_where", "pct", "safe_div", "money", "instant",
 ]
 
 # Transaction states used by the reports.
@@ -135,3 +137,12 @@ def ok_volume(amount: str | Column = "monto_usd", estado: str | Column = "estado
     any, NULL when the input has no rows at all."""
     s = F.sum(F.when(is_ok(estado), col(amount)))
     return money(F.when(F.count(F.lit(1)) > 0, F.coalesce(s, F.lit(0))))
+
+
+def instant(value: str | dt.date | dt.datetime) -> Column:
+    """A date or time without zone.  It goes through text, as a datetime
+    literal would be shifted by the time zone of the machine that plans the
+    query; a datetime that has a zone is taken in UTC."""
+    if isinstance(value, dt.datetime) and value.tzinfo:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(str(value)).cast("timestamp_ntz")

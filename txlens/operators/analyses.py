@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.measures import (
-    count_where, err_pct, exact_mean_rounded, exact_round_ratio, hour_of,
+    count_where, err_pct, exact_mean_rounded, exact_round_ratio, hour_of, instant,
     is_done, is_fail, is_ok, money, ok_volume, period_of, round_half_away,
     safe_div,
 )
@@ -30,10 +30,6 @@ AMT = "monto_usd"
 TS = "timestamp_inicio"
 
 
-def _ts(value: str | dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def _mean2(c: str | Column, scale: int = 0) -> Column:
     return exact_mean_rounded(c, 2, scale)
 
@@ -61,7 +57,7 @@ def overview(tx: DataFrame, since: str | dt.datetime = "2024-07-01 00:00:00") ->
     """One row over transactions since ``since``: counts, users, error rate,
     successful volume, ticket and successful latency."""
     rows = one_per_transaction(tx, "user_id", "estado", AMT, LAT,
-                               where=F.col(TS) >= _ts(since))
+                               where=F.col(TS) >= instant(since))
     n = F.count(F.lit(1))
     return rows.agg(
         n.alias("total_transacciones"),
@@ -524,7 +520,7 @@ def trailing_kpis(tx: DataFrame, as_of: str | dt.datetime = "2025-01-01 00:00:00
                   days: int = 30) -> DataFrame:
     """Headline KPIs over rows starting at or after ``as_of - days`` (no
     upper bound)."""
-    since = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    since = instant(as_of) - F.make_dt_interval(F.lit(days))
     rows = one_per_transaction(tx, "user_id", "estado", AMT, LAT, "comision_usd",
                                where=F.col(TS) >= since)
     return rows.agg(
@@ -551,8 +547,8 @@ def month_over_month(tx: DataFrame, as_of: str | dt.datetime = "2024-12-15 00:00
     month.  One conditional aggregate replaces two scans and a join."""
     cur = _month_start(as_of)
     prev = (cur - dt.timedelta(days=1)).replace(day=1)
-    rows = one_per_transaction(tx, TS, "estado", LAT, where=F.col(TS) >= F.lit(prev))
-    is_cur = F.col(TS) >= F.lit(cur)
+    rows = one_per_transaction(tx, TS, "estado", LAT, where=F.col(TS) >= instant(prev))
+    is_cur = F.col(TS) >= instant(cur)
     is_prev = ~is_cur
     g = rows.agg(
         count_where(is_cur).alias("transacciones"),
@@ -596,7 +592,7 @@ def user_summary(users: DataFrame, tx: DataFrame) -> DataFrame:
 
 def last_hour_metrics(tx: DataFrame, as_of: str | dt.datetime = "2024-12-31 22:00:00") -> DataFrame:
     """Activity metrics for rows starting at or after ``as_of - 1 hour``."""
-    since = F.lit(as_of).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR")
+    since = instant(as_of) - F.expr("INTERVAL 1 HOUR")
     rows = one_per_transaction(tx, "user_id", "estado", AMT, LAT, where=F.col(TS) >= since)
     return rows.agg(
         F.count(F.lit(1)).alias("total_transacciones"),
@@ -611,7 +607,7 @@ def last_hour_metrics(tx: DataFrame, as_of: str | dt.datetime = "2024-12-31 22:0
 def top_assets(tx: DataFrame, as_of: str | dt.datetime = "2025-01-01 00:00:00",
                days: int = 30) -> DataFrame:
     """Per-asset activity over rows starting at or after ``as_of - days``."""
-    since = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    since = instant(as_of) - F.make_dt_interval(F.lit(days))
     rows = one_per_transaction(tx, "cripto", "estado", AMT, LAT, where=F.col(TS) >= since)
     return (rows.groupBy("cripto").agg(
         F.count(F.lit(1)).alias("num_transacciones"),

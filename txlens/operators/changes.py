@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.functions.measures import OK, exact_round_ratio
+from txlens.functions.measures import OK, exact_round_ratio, instant
 from txlens.operators.joins import skew_safe_join
 from txlens.schemas import TRANSACTION_COLUMNS
 from txlens.sources.tables import one_per_transaction
@@ -22,10 +22,6 @@ from txlens.sources.tables import one_per_transaction
 MUTABLE = ("estado", "timestamp_completado", "motivo_fallo", "confirmaciones_blockchain")
 
 
-def _ts(v: str | dt.datetime) -> Column:
-    return F.lit(v).cast("timestamp_ntz")
-
-
 def distinct_changes(updates: DataFrame, applied_through: int | None = None) -> DataFrame:
     """Each ``cambio_id`` once (repeated rows are copies), optionally only
     those after an already-applied ``cambio_id``."""
@@ -84,16 +80,16 @@ def apply_transaction_updates(tx: DataFrame, updates: DataFrame,
         *[F.when(changed, F.col(f"v.{c}")).otherwise(F.col(c)).alias(c) for c in MUTABLE],
         F.when(F.col("completed") == 1, F.col("lat"))
         .otherwise(F.col("tiempo_procesamiento")).alias("tiempo_procesamiento"),
-        F.when(changed, _ts(as_of)).otherwise(F.col("updated_at")).alias("updated_at"))
+        F.when(changed, instant(as_of)).otherwise(F.col("updated_at")).alias("updated_at"))
 
 
-def success_steps(tx: DataFrame, updates: DataFrame) -> DataFrame:
+def success_steps(tx: DataFrame, updates: DataFrame, applied_through: int | None = None) -> DataFrame:
     """Every change that moves a transaction into exactly 'exitosa' from any
     other state, with the owner, amount and completion time."""
     base = one_per_transaction(tx, "user_id", "monto_usd", "estado").select(
         "transaction_id", "user_id", "monto_usd", F.col("estado").alias("_stored_estado"),
         F.lit(None).cast("timestamp_ntz").alias("_stored_completado"))
-    r = _replayed(base, updates, None, ["user_id", "monto_usd", "_stored_estado",
+    r = _replayed(base, updates, applied_through, ["user_id", "monto_usd", "_stored_estado",
                                          "_stored_completado"])
     step = (F.col("estado") == OK) & ~F.coalesce(F.col("prev_estado") == OK, F.lit(False))
     return r.where(step).select("transaction_id", "cambio_id", "user_id", "monto_usd",
@@ -127,15 +123,18 @@ def merge_user_stats(users: DataFrame, deltas: DataFrame,
         .alias("fecha_ultima_transaccion"),
     ]
     if as_of is not None:
-        cols.append(F.when(has, _ts(as_of)).otherwise(F.col("updated_at")).alias("updated_at"))
+        cols.append(F.when(has, instant(as_of)).otherwise(F.col("updated_at")).alias("updated_at"))
     return j.select(*cols)
 
 
 def update_user_stats(users: DataFrame, tx: DataFrame, updates: DataFrame,
-                      as_of: str | dt.datetime = "2025-01-01 00:00:00") -> DataFrame:
+                      as_of: str | dt.datetime = "2025-01-01 00:00:00",
+                      applied_through: int | None = None) -> DataFrame:
     """Users' stored count, volume and last-transaction time after the
-    captured steps into success; one row per user."""
-    return merge_user_stats(users, user_stat_deltas(success_steps(tx, updates)), as_of)
+    captured steps into success; one row per user.  With ``applied_through``,
+    ``users`` and ``tx`` hold the state after that change, and only later
+    changes count."""
+    return merge_user_stats(users, user_stat_deltas(success_steps(tx, updates, applied_through)), as_of)
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str = "transaction_id",

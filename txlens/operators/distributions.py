@@ -216,12 +216,12 @@ def approx_hourly_latency_quantiles(tx: DataFrame, accuracy: int = 10000) -> Dat
                                    enumerate(["p25", "p50", "p75", "p95", "p99"])]).orderBy("hora")
 
 
-def approx_daily_active_users(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact transactions and approximate distinct users (HyperLogLog++,
-    relative standard deviation ``rsd``) per date."""
+def approx_daily_active_users(tx: DataFrame, bits: int = 14) -> DataFrame:
+    """Exact transactions and approximate distinct users per date, from
+    HyperLogLog sketches of 2**``bits`` registers."""
     rows = one_per_transaction(tx, TS, "user_id")
     return (rows.groupBy(F.to_date(TS).alias("fecha")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.approx_count_distinct("user_id", rsd).alias("usuarios_aprox"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).alias("usuarios_aprox"))
         .orderBy("fecha"))
 

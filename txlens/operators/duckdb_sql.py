@@ -598,11 +598,11 @@ _DECISIONS = f"""(SELECT t.transaction_id, t.monto_usd, t.score_fraude, t.metodo
 AUTO_VALIDATE = f"""
 SELECT transaction_id, CASE WHEN regla IS NULL THEN 'aprobada' ELSE 'revision_manual' END AS resultado,
   CAST(regla AS INTEGER) AS regla, CAST(CASE WHEN regla IS NULL THEN 5 ELSE 300 END AS INTEGER) AS tiempo,
-  CASE regla WHEN 0 THEN 'Nivel de verificación insuficiente (' || coalesce(nivel_verificacion, 'sin nivel') || ')'
-             WHEN 1 THEN 'Monto supera el límite automático ($' || format('{{:,.2f}}', monto_usd) || ')'
-             WHEN 2 THEN 'Score de fraude alto (' || format('{{:,.1f}}', {_r("CAST(score_fraude AS DOUBLE)", 1)}) || ')'
-             WHEN 3 THEN 'Método de pago requiere revisión: ' || coalesce(metodo_pago, 'sin método')
-             ELSE 'Aprobada por reglas automáticas' END AS motivo
+  CASE regla WHEN 0 THEN 'nivel_verificacion=' || coalesce(nivel_verificacion, 'NULL') || ' no en intermedio, completo'
+             WHEN 1 THEN 'monto_usd=' || monto_usd || ' > 10000'
+             WHEN 2 THEN 'score_fraude=' || score_fraude || ' > 30'
+             WHEN 3 THEN 'metodo_pago=' || coalesce(metodo_pago, 'NULL') || ' no en transferencia, wallet_crypto'
+             ELSE 'cumple todas las reglas' END AS motivo
 FROM {_DECISIONS}
 """
 

@@ -42,7 +42,7 @@ def with_user_tier(tx: DataFrame, users: DataFrame, done_only: bool = False) ->
     rows = tx.select("transaction_id", "user_id", TS, "estado")
     if done_only:
         rows = rows.where(is_done())
-    j = skew_safe_join(rows, users.select("user_id", "nivel_verificacion"), "user_id", "inner")
+    j = skew_safe_join(rows, users.select("user_id", "nivel_verificacion"), "user_id", "inner", counted=tx)
     return j.select("transaction_id", "user_id", "nivel_verificacion", hour_of(TS).alias("hora"))
 
 

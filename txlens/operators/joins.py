@@ -2,18 +2,9 @@
 
 A single account can hold a large share of all transactions.  A plain
 shuffle join on ``user_id`` sends all of that account's rows to one task.
-:func:`skew_safe_join` splits the work:
-
-* the ``max_hot`` heaviest keys of the fact side are found with a partial
-  (map-side) count and a top-k, so the hot-key list is bounded by ``max_hot``
-  rows whatever the data size;
-* fact rows of hot keys join the matching dimension rows through a broadcast
-  (at most ``max_hot`` dimension rows, as the dimension is unique on its key),
-  so they never pass through a shuffle;
-* all other fact rows join through an ordinary shuffle join, which no longer
-  holds a dominant key.
-
-The two parts are disjoint and their union is exactly the plain join.
+:func:`skew_safe_join` finds the heaviest keys in one pass over the key column
+alone (a bounded list), spreads their fact rows over SALTS parts and repeats
+their few dimension rows for each part, so one join serves all rows.
 """
 
 from __future__ import annotations
@@ -22,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_HOT = 32
+SALTS = 64
 
 
 def hot_keys(fact: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
@@ -35,20 +27,19 @@ def hot_keys(fact: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> DataF
 
 
 def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
-    """``fact.join(dim, key, how)`` for a ``dim`` unique on ``key``, with the
-    heaviest keys of ``fact`` joined by broadcast and the rest by shuffle.
+                   max_hot: int = DEFAULT_MAX_HOT, counted: DataFrame | None = None) -> DataFrame:
+    """``fact.join(dim, key, how)`` for a ``dim`` unique on ``key``, without a
+    task that holds all rows of a heavy key.
 
-    ``how`` is one of ``inner``, ``left``, ``left_semi`` and ``left_anti``:
-    every output row comes from one fact row, so splitting the fact side by
-    key preserves the result exactly.
+    ``how`` is one of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
+    ``counted`` is where heavy keys are looked for: the table that ``fact`` was
+    made from, if counting ``fact`` itself would repeat costly steps.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    hot = F.broadcast(hot_keys(fact, key, max_hot))
-    dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))
-    fact_hot = fact.join(hot, key, "left_semi")
-    fact_cold = fact.join(hot, key, "left_anti")
-    joined_hot = fact_hot.join(dim_hot, key, how)
-    joined_cold = fact_cold.join(dim, key, how)
-    return joined_hot.unionByName(joined_cold)
+    hot = F.broadcast(hot_keys(fact if counted is None else counted, key, max_hot).withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*[c for c in fact.columns if c != key]), F.lit(SALTS)).cast("int")
+    salted = fact.join(hot, key, "left").withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(0)).drop("_hot")
+    parts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    repeated = dim.join(hot, key, "left").withColumn("_salt", F.explode(parts)).drop("_hot")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -53,7 +53,7 @@ def automation_impact(tx: DataFrame, users: DataFrame, base: float = 0.15,
     automatic validation rules.  The reduction is ``base + per_approval x
     approved share``, or ``fallback`` when nothing was validated."""
     rows = one_per_transaction(tx, "user_id", LAT, where=is_done())
-    known = skew_safe_join(rows, users.select("user_id"), "user_id", "left_semi")
+    known = skew_safe_join(rows, users.select("user_id"), "user_id", "left_semi", counted=tx)
     pop = _one(known.agg(F.avg(LAT).alias("lat"), F.sum(LAT).alias("lat_sum")))
     stats = _one(validation_stats(auto_validate(tx, users)))
     # Both sides have exactly one row.

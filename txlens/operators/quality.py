@@ -53,6 +53,11 @@ RANGES = {("transacciones", "score_fraude"): (0, 100)}
 JSON_COLUMNS = {("logs_sistema", "detalles_json")}
 
 
+def _is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value; objects may repeat a key."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def _rules_for(table: str) -> list[tuple[str, Column]]:
     rules: list[tuple[str, Column]] = []
     for c in NOT_NULL.get(table, ()):
@@ -68,7 +73,7 @@ def _rules_for(table: str) -> list[tuple[str, Column]]:
             rules.append((f"range:{c}", (F.col(c) < lo) | (F.col(c) > hi)))
     for t, c in JSON_COLUMNS:
         if t == table:
-            rules.append((f"json:{c}", F.col(c).isNotNull() & F.try_parse_json(c).isNull()))
+            rules.append((f"json:{c}", F.col(c).isNotNull() & ~_is_json(F.col(c))))
     return rules
 
 

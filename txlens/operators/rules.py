@@ -43,15 +43,15 @@ def decide(tier: Column, amount: Column, score: Column, method: Column,
     r2 = F.coalesce(score > max_score, F.lit(False))
     r3 = ~_member(method, methods)
     rule = (F.when(r0, 0).when(r1, 1).when(r2, 2).when(r3, 3)).cast("int")
-    score_txt = F.format_number(round_half_away(score, 1), 1)
-    reason = (F.when(r0, F.concat(F.lit("Nivel de verificación insuficiente ("),
-                                  F.coalesce(tier, F.lit("sin nivel")), F.lit(")")))
-              .when(r1, F.concat(F.lit("Monto supera el límite automático ($"),
-                                 F.format_number(amount, 2), F.lit(")")))
-              .when(r2, F.concat(F.lit("Score de fraude alto ("), score_txt, F.lit(")")))
-              .when(r3, F.concat(F.lit("Método de pago requiere revisión: "),
-                                 F.coalesce(method, F.lit("sin método"))))
-              .otherwise(F.lit("Aprobada por reglas automáticas")))
+
+    def broken(column: str, value: Column, limit: str) -> Column:
+        return F.concat(F.lit(f"{column}="), F.coalesce(value.cast("string"), F.lit("NULL")), F.lit(f" {limit}"))
+
+    reason = (F.when(r0, broken("nivel_verificacion", tier, f"no en {', '.join(tiers)}"))
+              .when(r1, broken(AMT, amount, f"> {max_amount}"))
+              .when(r2, broken("score_fraude", score, f"> {max_score}"))
+              .when(r3, broken("metodo_pago", method, f"no en {', '.join(methods)}"))
+              .otherwise(F.lit("cumple todas las reglas")))
     return F.struct(
         F.when(rule.isNull(), "aprobada").otherwise("revision_manual").alias("resultado"),
         rule.alias("regla"),
@@ -66,7 +66,7 @@ def auto_validate(tx: DataFrame, users: DataFrame, max_amount: float = 10000,
     of a known user: approved automatically or sent to review."""
     rows = one_per_transaction(tx, "user_id", AMT, "score_fraude", "metodo_pago",
                                where=is_done() & (F.col("requiere_validacion_manual") == F.lit(True)))
-    j = skew_safe_join(rows, users.select("user_id", "nivel_verificacion"), "user_id", "inner")
+    j = skew_safe_join(rows, users.select("user_id", "nivel_verificacion"), "user_id", "inner", counted=tx)
     d = decide(F.col("nivel_verificacion"), F.col(AMT), F.col("score_fraude"),
                F.col("metodo_pago"), max_amount, max_score, tiers, methods)
     return j.select("transaction_id", d.alias("d")).select(
@@ -104,7 +104,7 @@ def priority(amount: Column, tier: Column) -> Column:
 def assign_priority(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Processing priority of each transaction of a known user."""
     rows = one_per_transaction(tx, "user_id", AMT)
-    j = skew_safe_join(rows, users.select("user_id", "nivel_verificacion"), "user_id", "inner")
+    j = skew_safe_join(rows, users.select("user_id", "nivel_verificacion"), "user_id", "inner", counted=tx)
     return j.select("transaction_id", priority(F.col(AMT), F.col("nivel_verificacion")).alias("prioridad"))
 
 

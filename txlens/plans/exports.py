@@ -25,6 +25,7 @@ from txlens.plans.common import transactions as _tx
 from txlens.plans.common import users as _users
 from txlens.session import new_run_path
 from txlens.sources.files import export_csv, export_name
+from txlens.sources.tables import mark_unique
 
 MANIFEST = T.StructType([
     T.StructField("nombre", T.StringType()),
@@ -32,17 +33,18 @@ MANIFEST = T.StructType([
     T.StructField("exportado", T.BooleanType()),
 ])
 
-# Title -> analysis over the transactions table.
-STANDARD_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "Overview General": A.overview,
-    "Latencia por Hora": A.latency_by_hour,
-    "Transacciones Lentas": A.slow_transactions,
-    "Performance por Cripto": A.by_asset,
-    "Motivos de Fallo": A.failure_reasons,
-    "Performance por Metodo de Pago": A.by_payment_method,
-    "Tendencia Semanal": A.weekly_trend,
-    "Tendencia Mensual": A.monthly_trend,
-}
+# Analyses over the transactions table; each file is named after its own.
+STANDARD_ANALYSES: tuple[Callable[[DataFrame], DataFrame], ...] = (
+    A.overview, A.latency_by_hour, A.slow_transactions, A.by_asset,
+    A.failure_reasons, A.by_payment_method, A.weekly_trend, A.monthly_trend,
+)
+
+
+def _once(spark: SparkSession, source: str) -> DataFrame:
+    """The transactions without copies, written once for all reports of a job."""
+    tx, path = _tx(spark, source), new_run_path(spark, "transacciones_unicas")
+    tx.distinct().write.parquet(path)
+    return mark_unique(spark.read.schema(tx.schema).parquet(path))
 
 
 # Reports exported at the same time.  Each is a small job whose last stages
@@ -63,15 +65,15 @@ def _export_all(spark: SparkSession, root: str, datasets: dict[str, DataFrame],
 def analysis_exports(spark: SparkSession, source: str) -> DataFrame:
     """Run the standard analyses and export each non-empty result as its
     own CSV file named after the analysis; returns the manifest."""
-    tx = _tx(spark, source)
+    tx = _once(spark, source)
     root = new_run_path(spark, "exportes")
-    return _export_all(spark, root, {t: f(tx) for t, f in STANDARD_ANALYSES.items()}, "analisis_")
+    return _export_all(spark, root, {f.__name__: f(tx) for f in STANDARD_ANALYSES}, "analisis_")
 
 
 def executive_dashboard(spark: SparkSession, source: str) -> DataFrame:
     """Every dataset behind the executive dashboard (KPIs, projections,
     daily series, period and method profiles), exported as CSV files."""
-    tx = _tx(spark, source)
+    tx = _once(spark, source)
     users = _users(spark, source)
     datasets = {
         "kpis": R.executive_kpis(tx, users),

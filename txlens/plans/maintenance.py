@@ -26,7 +26,7 @@ from txlens.session import apply_recommended_conf, new_run_path, work_path
 from txlens.sources import loaders as L
 from txlens.sources.files import write_parquet
 from txlens.sources.tables import conform as conform_rows
-from txlens.sources.tables import table_path
+from txlens.sources.tables import one_per_transaction, table_path
 
 
 def _source_key(source: str) -> str:
@@ -86,7 +86,7 @@ def snapshot_tables(spark: SparkSession, source: str) -> DataFrame:
              "metricas_operativas": f"{root}/metricas_operativas"}
     write_parquet(users, paths["usuarios"])
     write_parquet(tx.withColumn("fecha", F.to_date("timestamp_inicio")), paths["transacciones"], ["fecha"],
-                  spread_by=("transaction_id",))
+                  large=True)
     write_parquet(hourly_rollup(tx), paths["metricas_operativas"], ["fecha"])
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("filas"))
              .select(F.lit(name).alias("tabla"), "filas") for name, p in paths.items()]
@@ -95,32 +95,61 @@ def snapshot_tables(spark: SparkSession, source: str) -> DataFrame:
 
 # ------------------------------------------------------------ change jobs
 
-def apply_transaction_updates(spark: SparkSession, source: str) -> DataFrame:
-    """Merged snapshot written to a new path, with the last applied
-    cambio_id recorded beside it."""
-    updates = table(spark, source, "cambios_transaccion")
-    out = new_run_path(spark, "transacciones_actualizadas")
-    write_parquet(CH.apply_transaction_updates(_tx(spark, source), updates), f"{out}/snapshot")
-    write_parquet(updates.agg(F.max("cambio_id").alias("ultimo_cambio_id")), f"{out}/progreso")
-    return spark.read.parquet(f"{out}/snapshot")
+def _previous(spark: SparkSession, run: str | None, first: DataFrame) -> tuple[DataFrame, int | None]:
+    """The snapshot of an earlier run and the last change that it holds."""
+    if run is None:
+        return first, None
+    return (spark.read.schema(first.schema).parquet(f"{run}/snapshot"),
+            spark.read.parquet(f"{run}/progreso").first()["ultimo_cambio_id"])
 
 
-def update_user_stats(spark: SparkSession, source: str) -> DataFrame:
-    """New users snapshot (all columns, updated counters) at a new path."""
-    users = _users(spark, source)
+def _write_run(snapshot: DataFrame, updates: DataFrame, through: int | None, run: str) -> DataFrame:
+    """Write a snapshot and the last change that it holds; read it back."""
+    write_parquet(snapshot, f"{run}/snapshot")
+    last = F.greatest(F.max("cambio_id"), F.lit(through).cast("long"))
+    write_parquet(updates.agg(last.alias("ultimo_cambio_id")), f"{run}/progreso")
+    return snapshot.sparkSession.read.schema(snapshot.schema).parquet(f"{run}/snapshot")
+
+
+def apply_transaction_updates(spark: SparkSession, source: str, previous: str | None = None,
+                              run: str | None = None) -> DataFrame:
+    """Merge captured changes into a new snapshot of all transaction columns,
+    with the last applied cambio_id beside it.
+
+    ``run`` is the new snapshot's folder (a fresh one by default); with
+    ``previous``, the folder of an earlier run, only changes after its last
+    are applied, on top of its snapshot."""
+    updates = table(spark, source, "cambios_transaccion")
+    tx, through = _previous(spark, previous, _tx(spark, source))
+    merged = CH.apply_transaction_updates(tx, updates, applied_through=through)
+    rest = [c for c in TRANSACTION_COLUMNS if c not in merged.columns]
+    full = one_per_transaction(tx, *rest).join(merged, "transaction_id").select(*TRANSACTION_COLUMNS)
+    run = run or new_run_path(spark, "transacciones_actualizadas")
+    return _write_run(full, updates, through, run).select(*merged.columns)
+
+
+def update_user_stats(spark: SparkSession, source: str, previous: str | None = None,
+                      previous_transactions: str | None = None, run: str | None = None) -> DataFrame:
+    """New users snapshot (all columns, updated counters) in the folder ``run``.
+
+    To count only later changes, ``previous`` names an earlier run of this job
+    and ``previous_transactions`` the run of :func:`apply_transaction_updates`
+    over the same changes, whose states the later ones start from."""
+    if (previous is None) != (previous_transactions is None):
+        raise ValueError("previous and previous_transactions go together")
     updates = table(spark, source, "cambios_transaccion")
-    stats = CH.update_user_stats(users, _tx(spark, source), updates)
-    out = new_run_path(spark, "usuarios_actualizados")
-    full = users.drop("total_transacciones", "volumen_total_usd", "fecha_ultima_transaccion",
-                      "updated_at").join(stats, "user_id", "inner")
-    write_parquet(full.select(*users.columns), f"{out}/snapshot")
-    write_parquet(updates.agg(F.max("cambio_id").alias("ultimo_cambio_id")), f"{out}/progreso")
-    return spark.read.parquet(f"{out}/snapshot").select(
-        "user_id", "total_transacciones", "volumen_total_usd", "fecha_ultima_transaccion", "updated_at")
+    users, through = _previous(spark, previous, _users(spark, source))
+    tx, tx_through = _previous(spark, previous_transactions, _tx(spark, source))
+    if through != tx_through:
+        raise ValueError(f"the users hold changes through {through}, the transactions through {tx_through}")
+    stats = CH.update_user_stats(users, tx, updates, applied_through=through)
+    full = users.drop(*[c for c in stats.columns if c != "user_id"]).join(stats, "user_id", "inner")
+    run = run or new_run_path(spark, "usuarios_actualizados")
+    return _write_run(full.select(*users.columns), updates, through, run).select(*stats.columns)
 
 
 def ingest_transaction_batch(spark: SparkSession, source: str) -> DataFrame:
-    merged = CH.ingest_transaction_batch(_tx(spark, source), table(spark, source, "transacciones_lote"))
+    merged = CH.ingest_transaction_batch(_tx(spark, source), conform(spark, source))
     out = new_run_path(spark, "transacciones_con_lote")
     write_parquet(merged, out)
     return spark.read.parquet(out).select(*TRANSACTION_COLUMNS, "origen")
@@ -131,7 +160,7 @@ def apply_retention(spark: SparkSession, source: str) -> DataFrame:
     kept = CH.apply_retention(_tx(spark, source))
     out = new_run_path(spark, "transacciones_retenidas")
     write_parquet(kept.withColumn("fecha", F.to_date("timestamp_inicio")), out, ["fecha"],
-                  spread_by=("transaction_id",))
+                  large=True)
     return spark.read.parquet(out).select(*TRANSACTION_COLUMNS)
 
 

@@ -41,24 +41,22 @@ def export_csv(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite", spread_by: tuple[str, ...] = ()) -> None:
+                  mode: str = "overwrite", large: bool = False) -> None:
     """Write a table as Parquet, optionally partitioned.
 
-    Without ``spread_by`` (small tables such as rollups) rows are hashed on
+    Small tables, such as rollups, have their rows are hashed on
     the partition columns, giving one file per partition value.  With
-    ``spread_by`` (fact-sized tables) rows are range-partitioned on the
-    partition columns and then ``spread_by``, so one large date is still split
-    over several tasks while each task writes files for a few adjacent dates,
-    instead of every task writing a small file for every date.
+    ``large``, fact-sized tables are rebalanced by the partition columns:
+    adaptive execution splits large dates over as many tasks as their size
+    needs and joins small ones, whatever the number of shuffle partitions.
     """
     if partition_by:
-        # An explicit count keeps adaptive execution from folding a small
-        # table into one task that would write every partition serially.
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if spread_by:
-            df = df.repartitionByRange(n, *partition_by, *spread_by)
+        if large:
+            df = df.hint("rebalance", *partition_by)
         else:
-            df = df.repartition(n, *partition_by)
+            # An explicit count keeps adaptive execution from folding a small
+            # table into one task that would write every partition serially.
+            df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

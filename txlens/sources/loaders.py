@@ -36,7 +36,7 @@ def classify_transactions(tx: DataFrame, users: DataFrame) -> DataFrame:
     NULL for an accepted row.  Exact re-deliveries collapse to one row."""
     rows = tx.select(*TRANSACTION_COLUMNS).distinct()
     known = users.select("user_id").distinct().withColumn("_conocido", F.lit(True))
-    j = skew_safe_join(rows, known, "user_id", "left")
+    j = skew_safe_join(rows, known, "user_id", "left", counted=tx)
     rule = _first_rule([
         ("estado_invalido", ~F.col("estado").isin(*STATES) | F.col("estado").isNull()),
         ("monto_negativo", F.col("monto_usd") < 0),
@@ -56,7 +56,7 @@ def ingest_transactions(tx: DataFrame, users: DataFrame, table_path: str,
     try:
         accepted = (classified.where(F.col("regla").isNull()).drop("regla")
                     .withColumn("fecha", F.to_date("timestamp_inicio")))
-        write_parquet(accepted, table_path, ["fecha"], spread_by=("transaction_id",))
+        write_parquet(accepted, table_path, ["fecha"], large=True)
         write_parquet(classified.where(F.col("regla").isNotNull()), quarantine_path)
     finally:
         classified.unpersist()
@@ -90,14 +90,14 @@ def load_users(users: DataFrame, table_path: str, quarantine_path: str,
                duplicates_path: str) -> DataFrame:
     """Write accepted users to ``table_path``, rejected rows with their rule
     to ``quarantine_path`` and the report of exact duplicate emails and
-    usernames among accepted users to ``duplicates_path`` (all overwrite).
+    usernames among all users to ``duplicates_path`` (all overwrite).
     Returns the accepted users as written."""
     classified = classify_users(users).persist(StorageLevel.DISK_ONLY)
     try:
         accepted = classified.where(F.col("regla").isNull()).drop("regla")
         write_parquet(accepted, table_path)
         write_parquet(classified.where(F.col("regla").isNotNull()), quarantine_path)
-        write_parquet(duplicate_values(accepted), duplicates_path)
+        write_parquet(duplicate_values(classified), duplicates_path)
     finally:
         classified.unpersist()
     return users.sparkSession.read.parquet(table_path).select(*USER_COLUMNS)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txlens.functions.measures import instant
 from txlens.schemas import NOW, TABLE_DEFAULTS, TABLES
 
 
@@ -65,7 +66,7 @@ def conform(df: DataFrame, table: str, as_of: str | dt.datetime) -> DataFrame:
     frame carries stays NULL, as an explicit NULL does on insert; a column
     with no default that the frame omits is NULL.  Extra columns are
     dropped.  One projection: it fuses into the scan's codegen stage."""
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = instant(as_of)
     defaults = TABLE_DEFAULTS.get(table, {})
     cols = []
     for field in TABLES[table].fields:
@@ -93,7 +94,7 @@ def scan_table(spark: SparkSession, source: str, table: str,
     """
     df = read_table(spark, source, table)
     if since is not None:
-        bound = F.lit(since).cast("timestamp_ntz")
+        bound = instant(since)
         df = df.where(F.col(ts_column) >= bound)
         if "fecha" in df.columns:
             df = df.where(F.col("fecha") >= F.to_date(bound))
