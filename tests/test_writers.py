@@ -91,3 +91,15 @@ def test_analysis_exports_round_trip(spark, data_dir):
         back = (spark.read.option("header", True).schema(expected.schema)
                 .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(r.archivo))
         assert same(rows_of(back.collect()), rows_of(expected.collect())), r.nombre
+
+
+def test_dashboard_files_hold_their_reports(spark, data_dir):
+    from tests.compare import rows_of, same
+    from txlens.operators import bottlenecks
+    from txlens.plans import exports
+    from txlens.plans.common import transactions
+    src = os.path.join(data_dir, "sf0.001")
+    files = {r.nombre: r.archivo for r in exports.executive_dashboard(spark, src).collect() if r.exportado}
+    expected = bottlenecks.bottleneck_report(transactions(spark, src))
+    back = spark.read.option("header", True).schema(expected.schema).csv(files["reporte cuellos botella"])
+    assert same(rows_of(back.collect()), rows_of(expected.collect()))

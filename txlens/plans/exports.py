@@ -34,10 +34,10 @@ MANIFEST = T.StructType([
 ])
 
 # Analyses over the transactions table; each file is named after its own.
-STANDARD_ANALYSES: tuple[Callable[[DataFrame], DataFrame], ...] = (
+STANDARD_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {f.__name__: f for f in (
     A.overview, A.latency_by_hour, A.slow_transactions, A.by_asset,
     A.failure_reasons, A.by_payment_method, A.weekly_trend, A.monthly_trend,
-)
+)}
 
 
 def _once(spark: SparkSession, source: str) -> DataFrame:
@@ -67,7 +67,7 @@ def analysis_exports(spark: SparkSession, source: str) -> DataFrame:
     own CSV file named after the analysis; returns the manifest."""
     tx = _once(spark, source)
     root = new_run_path(spark, "exportes")
-    return _export_all(spark, root, {f.__name__: f(tx) for f in STANDARD_ANALYSES}, "analisis_")
+    return _export_all(spark, root, {name: f(tx) for name, f in STANDARD_ANALYSES.items()}, "analisis_")
 
 
 def executive_dashboard(spark: SparkSession, source: str) -> DataFrame:
