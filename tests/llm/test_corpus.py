@@ -82,6 +82,8 @@ def test_private_data(docs):
     weights = private_data.fit(many)
     text = "ask ben.fox [at] mail3.example [dot] com or (415) 555-1234, version 2.0"
     assert {(k, text[a:b]) for k, a, b in private_data.best_spans(text, weights)} == {("likely_email", "ben.fox [at] mail3.example [dot] com"), ("likely_phone", "(415) 555-1234")}
+    for text in ("please ask ann.lee [at] example [dot] com about the plan for it", "the plan is kept by ann.lee [at] example [dot] com"):
+        assert [(k, text[a:b]) for k, a, b in private_data.best_spans(text, weights)] == [("likely_email", "ann.lee [at] example [dot] com")]
     assert not private_data.fit([]).any() and not private_data.fit(["nothing here 12"]).any()
 
 

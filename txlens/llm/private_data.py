@@ -75,11 +75,12 @@ def features(span: str, words: int) -> np.ndarray:
 
 
 def stretches(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of words around digits and at-signs, as spans of their words."""
+    """Runs of words around digits and at-signs, as spans of their words: all
+    words that a candidate span with such a sign can reach."""
     if not SIGN.search(text):
         return []
     words = [m.span() for m in WORD.finditer(text)]
-    near = sorted({j for i, (a, b) in enumerate(words) if SIGN.search(text, a, b) for j in range(max(0, i - 2), min(len(words), i + 3))})
+    near = sorted({j for i, (a, b) in enumerate(words) if SIGN.search(text, a, b) for j in range(max(0, i - MAX_WORDS + 1), min(len(words), i + MAX_WORDS))})
     cuts = [0, *(i for i in range(1, len(near)) if near[i] != near[i - 1] + 1), len(near)]
     return [[words[j] for j in near[a:b]] for a, b in zip(cuts, cuts[1:])]
 
