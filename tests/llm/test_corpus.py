@@ -104,15 +104,21 @@ def test_secret_ledger(spark, docs, tmp_path):
 
 
 def test_language_model(docs, texts):
-    found = language_model.log_scores(docs.where("doc_id > 0")).collect()
     own = {i: [x.lower() if x.isascii() else x for x in words(text)] for i, text in texts.items() if i}
-    single = Counter(x for w in own.values() for x in w)
-    pairs = Counter(x for w in own.values() for x in zip(w, w[1:]))
-    for row in found:
-        w = own[row.doc_id]
-        logs = [math.log(pairs[a, b] / single[a]) if pairs[a, b] > 1 else math.log(0.4 * single[b] / sum(single.values())) for a, b in zip([None, *w], w)]
-        assert row.n_words == len(w) and (abs(row.score - sum(logs) / len(w)) < 1e-9 if w else row.score is None)
-    assert len(found) == len(own) and language_model.log_scores(docs.limit(0)).count() == 0
+    counts = Counter(tuple(w[i : i + n]) for w in own.values() for n in range(1, 5) for i in range(len(w) - n + 1))
+    counts[()] = sum(map(len, own.values()))
+    for options in ({}, {"order": 2}, {"order": 4}):
+        order = options.get("order", 3)
+        found = language_model.log_scores(docs.where("doc_id > 0"), **options).collect()
+        for row in found:
+            w = own[row.doc_id]
+            logs = []
+            for i in range(len(w)):
+                before = tuple(w[max(0, i - order + 1) : i])
+                logs.append((order - 1 - len(before)) * math.log(0.4) + math.log(counts[*before, w[i]] / counts[before]))
+            assert row.n_words == len(w) and (abs(row.score - sum(logs) / len(w)) < 1e-9 if w else row.score is None)
+        assert len(found) == len(own)
+    assert language_model.log_scores(docs.limit(0)).count() == 0
 
 
 def test_nearest(spark):

@@ -1,10 +1,11 @@
 """Score texts by a language model that is nothing but count tables.
 
-Stupid backoff: a word pair seen MIN_COUNT times or more in the corpus scores
-the log of its count over its first word's; any other scores BACKOFF times the
-second word's share of all words.  A document's score is a sum over its words,
-plus a correction for each seen pair, so both come from one join of counts
-with the documents' n-grams.
+Stupid backoff: a word after ORDER - 1 others scores the log of the count of
+all of them together over that of the others alone.  Each word that the text
+has too few words before it for costs a factor BACKOFF.  As the texts scored
+are those counted, every n-gram has a count above 0.  In a text's sum most
+counts of shorter n-grams cancel out, which leaves one weight for each n-gram
+and one join with the counts.
 """
 
 from __future__ import annotations
@@ -18,57 +19,64 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm.words import documents, split_words, steps, stored
+from txlens.llm.words import documents, split_words, steps, stored, word_count
 
 BACKOFF = 0.4
-MIN_COUNT = 2
+#: Words of the longest n-grams, two or more.
+ORDER = 3
 
 
-def grams(text: Column) -> Column:
-    """Each text's distinct words (first null) and word pairs, as hashes, with
-    the times they occur; A-Z lower-cased."""
-    @F.arrow_udf("array<struct<first: long, last: long, times: int>>")
+def grams(text: Column, order: int) -> Column:
+    """Each text's distinct n-grams of up to ``order`` words, as hashes, with
+    the times they occur and the weight of their log count in the text's score;
+    A-Z lower-cased."""
+    @F.arrow_udf("array<struct<gram: long, times: int, weight: int>>")
     def count(texts: pa.Array) -> pa.Array:
-        first, last, times, sizes = [], [], [], []
+        grams, times, weights, sizes = [], [], [], []
         for step in steps(texts):
             words, counts = split_words(pc.ascii_lower(step))
             coded = words.dictionary_encode()
-            of_word = np.array([xxhash.xxh3_64_intdigest(x) for x in pc.cast(coded.dictionary, pa.large_binary()).to_pylist()], np.uint64).view(np.int64)
-            codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+            of_word = np.array([xxhash.xxh3_64_intdigest(x) for x in pc.cast(coded.dictionary, pa.large_binary()).to_pylist()], np.uint64)
+            hashes = of_word[coded.indices.to_numpy(zero_copy_only=False)]
             for start, n in zip(np.cumsum(counts) - counts, counts):
-                own = codes[start : start + n]
-                single, often = np.unique(own, return_counts=True)
-                pair, both = np.unique(own[:-1] << 32 | own[1:], return_counts=True)
-                first += [np.ma.masked_all(len(single), np.int64), np.ma.array(of_word[pair >> 32])]
-                last += [of_word[single], of_word[pair & 0xFFFFFFFF]]
-                times += [often, both]
-                sizes.append(len(single) + len(pair))
-        first = np.ma.concatenate(first) if first else np.ma.array([], np.int64)
-        rows = pa.StructArray.from_arrays(
-            [pa.array(first.filled(0), mask=np.ma.getmaskarray(first)), pa.array(np.concatenate(last or [[]]).astype(np.int64)), pa.array(np.concatenate(times or [[]]).astype(np.int32))],
-            ["first", "last", "times"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), rows)
+                own, mers, all_mers, shares = hashes[start : start + n], np.zeros(n, np.uint64), [], []
+                for i in range(min(n, order)):
+                    mers = (mers[: n - i] ^ own[i:]) * np.uint64(0x9E3779B97F4A7C15)
+                    mers ^= mers >> np.uint64(29)
+                    share = np.full(len(mers), (i == order - 1) - (i == order - 2))
+                    if i == min(n, order - 1) - 1:  # the first words score by the n-gram of them all, and no word follows the last
+                        share[0] += 1
+                        share[-1] += i == order - 2
+                    all_mers.append(mers)
+                    shares.append(share)
+                distinct, which, often = np.unique(np.concatenate(all_mers or [mers]), return_inverse=True, return_counts=True)
+                grams.append(distinct.view(np.int64))
+                times.append(often)
+                weights.append(np.bincount(which, np.concatenate(shares or [[]]), len(distinct)))
+                sizes.append(len(distinct))
+        columns = [pa.array(np.concatenate(x or [[]]).astype(kind)) for x, kind in ((grams, np.int64), (times, np.int32), (weights, np.int32))]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.StructArray.from_arrays(columns, ["gram", "times", "weight"]))
 
     return count(text)
 
 
-def log_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: float = BACKOFF, min_count: int = MIN_COUNT) -> DataFrame:
+def log_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: float = BACKOFF, order: int = ORDER) -> DataFrame:
     """(key, n_words, score): the mean log score of the words of each document,
-    under counts of all of them.  The first word scores as if backed off to.
-    Null, empty and blank texts have 0 words and a null score; rows with equal
-    keys are scored as one document."""
-    own = docs.select(F.col(key).alias("id"), F.explode_outer(grams(F.col(text))).alias("g")).select("id", "g.*")
-    counts = stored(own.where("last is not null").groupBy("first", "last").agg(F.sum("times").alias("count")).where(F.col("first").isNull() | (F.col("count") >= min_count)), "counts")
-    words = counts.where("first is null").select("last", F.col("count").alias("of_word"))
-    total = words.agg(F.coalesce(F.sum("of_word"), F.lit(1))).first()[0]
-    lone = math.log(backoff) - math.log(total)
-    pairs = counts.where("first is not null").join(words.toDF("first", "of_first"), "first").join(words, "last")
-    values = words.select(F.lit(0).cast("long").alias("first"), "last", (F.log("of_word") + lone).alias("value")).union(
-        pairs.select("first", "last", (F.log("count") - F.log("of_first") - F.log("of_word") - lone).alias("value")))
-    scored = own.fillna(0, ["first"]).join(stored(values, "values"), ["first", "last"])
-    sums = scored.groupBy("id").agg(F.sum(F.col("times") * F.col("value")).alias("sum"), F.sum(F.when(F.col("first") == 0, F.col("times"))).alias("n_words"))
-    found = docs.select(F.col(key).alias("id")).join(sums, "id", "left")
-    return found.select(F.col("id").alias(key), F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("score"))
+    under counts of all n-grams of up to ``order`` words.  The first words
+    score as if backed off to.  Null, empty and blank texts have 0 words and a
+    null score; rows with equal keys are scored as one document."""
+    if order < 2:
+        raise ValueError("order must be 2 or more")
+    sized = docs.select(F.col(key).alias("id"), word_count(F.col(text)).alias("n")).withColumn("short", F.least("n", F.lit(order - 1)))
+    sized = stored(sized.groupBy("id").agg(
+        F.sum("n").alias("n_words"), F.count_if(F.col("n") > 0).alias("texts"), F.sum(F.col("short") * (2 * order - 1 - F.col("short")) / 2).alias("steps")), "sizes")
+    total = sized.agg(F.sum("n_words")).first()[0] or 1
+    own = docs.select(F.col(key).alias("id"), F.explode(grams(F.col(text), order)).alias("g")).select("id", "g.*")
+    counts = stored(own.groupBy("gram").agg(F.sum("times").alias("count")).where("count > 1"), "counts")  # the log of 1 adds nothing
+    sums = own.where("weight <> 0").join(counts, "gram").groupBy("id").agg(F.sum(F.col("weight") * F.log("count")).alias("sum"))
+    found = docs.select(F.col(key).alias("id")).join(sized, "id", "left").join(sums, "id", "left")
+    score = F.coalesce("sum", F.lit(0.0)) + F.col("steps") * math.log(backoff) - F.col("texts") * math.log(total)
+    return found.select(F.col("id").alias(key), F.coalesce("n_words", F.lit(0)).alias("n_words"), F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("score"))
 
 
 def language_model_report(spark: SparkSession, source: str) -> DataFrame:
