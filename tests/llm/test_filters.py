@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.llm.conftest import words
+from tests.llm.conftest import prose, words
 from txlens.llm import groups, lines, near_duplicates, passages, quality
 
 
@@ -110,6 +110,14 @@ def test_shared_passages(docs, texts):
         assert row.same <= min(len(a), len(b)) and row.same >= 0.8 * max(len(a), len(b))
 
 
+def test_passages_with_parts_in_earlier_documents(spark):
+    shared = prose(1, 60).split()
+    parts = [shared[:40], shared[20:], shared, shared]
+    rows = [(i, " ".join([prose(10 + i, 70), *part, prose(20 + i, 70)])) for i, part in enumerate(parts)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(x) for x in found] == [(3, 2, 70, 130, 70, 130, 60)]
+
+
 def test_common_words():
     for seed in range(40):
         draw = random.Random(seed)
