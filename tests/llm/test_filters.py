@@ -118,6 +118,22 @@ def test_passages_with_parts_in_earlier_documents(spark):
     assert [tuple(x) for x in found] == [(3, 2, 70, 130, 70, 130, 60)]
 
 
+def test_passages_with_changed_words(spark):
+    rows, want = [], {}
+    for i in range(60):
+        own, changes = prose(i, 90).split(), 1 + i % 4
+        for j in range(2):
+            rows.append((2 * i + j, " ".join([prose(100 + 2 * i + j, 70), *own, prose(300 + 2 * i + j, 70)])))
+            for n in range(changes):
+                own[90 * (n + 1) // (changes + 1)] = "changed"
+        want[2 * i + 1] = changes
+    found = defaultdict(list)
+    for row in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[row.doc_id].append(tuple(row)[1:])
+    whole = [i for i, changes in want.items() if found[i] == [(i - 1, 70, 160, 70, 160, 90 - changes)]]
+    assert len(whole) == len(want), {i: found[i] for i in want if i not in whole}
+
+
 def test_common_words():
     for seed in range(40):
         draw = random.Random(seed)
