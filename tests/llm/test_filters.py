@@ -96,6 +96,30 @@ def test_repeated_lines(docs, texts):
     assert left[0] == [texts[0]] * 2 and left[None] == [texts[0]]
 
 
+def test_lines_with_changed_words(spark):
+    def edits(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a):
+            before, row[0] = row[0], i + 1
+            for j, y in enumerate(b):
+                before, row[j + 1] = row[j + 1], min(before + (x != y), row[j] + 1, row[j + 1] + 1)
+        return row[-1]
+
+    draw = random.Random(3)
+    for n in (10, 27):
+        rows, want = [], set()
+        for i in range(60):
+            own = prose(1000 * n + i, n).split()
+            rows.append((2 * i, " ".join(own)))
+            for at in draw.sample(range(n), n // 10):
+                own[at] = prose(draw.randrange(10**6), 1)
+            rows.append((2 * i + 1, " ".join(own)))
+            if 10 * edits(rows[-2][1], rows[-1][1]) <= max(len(x[1]) for x in rows[-2:]):
+                want.add(2 * i + 1)
+        found = {x.doc_id for x in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert len(want) > 20 and found <= want and len(found) >= 0.98 * len(want), (n, len(found), len(want))
+
+
 def test_shared_passages(docs, texts):
     where = defaultdict(set)
     for i, text in texts.items():
