@@ -120,6 +120,14 @@ def test_lines_with_changed_words(spark):
         assert len(want) > 20 and found <= want and len(found) >= 0.98 * len(want), (n, len(found), len(want))
 
 
+def test_long_lines_with_changed_words(spark):
+    line = prose(5, 250).split()
+    few, many = ([w[::-1] if i % n == 3 else w for i, w in enumerate(line)] for n in (25, 4))
+    rows = [(i, " ".join(x)) for i, x in enumerate((line, few, many))]
+    assert len(rows[0][1]) > 2000
+    assert [tuple(x) for x in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [(1, [0])]
+
+
 def test_shared_passages(docs, texts):
     where = defaultdict(set)
     for i, text in texts.items():
