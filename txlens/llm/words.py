@@ -36,13 +36,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def steps(texts: pa.Array):
-    """Cut an Arrow column of texts into runs of about STEP_BYTES."""
+def steps(texts: pa.Array, step_bytes: int = STEP_BYTES):
+    """Cut an Arrow column of texts into runs of about ``step_bytes``."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + STEP_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(sizes, before + step_bytes, side="right")))
         yield texts.slice(start, end - start)
         start = end
 
