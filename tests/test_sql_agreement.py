@@ -10,9 +10,9 @@ import pytest
 
 from tests.compare import diff, rows_of
 from txlens.operators.duckdb_sql import BY_QUERY
-from txlens.plans import analyses, exports, maintenance, reports, streams
+from txlens.plans import analyses, exports, maintenance, outlook, reports, streams, upkeep
 
-JOB_MODULES = (analyses, reports, maintenance, streams, exports)
+JOB_MODULES = (analyses, reports, maintenance, streams, exports, outlook, upkeep)
 TABLES = ("usuarios", "transacciones", "transacciones_lote", "cambios_transaccion", "validaciones",
           "logs_sistema", "configuracion_sistema")
 

@@ -872,6 +872,42 @@ SELECT ventana_inicio, ventana_inicio + INTERVAL 1 HOUR AS ventana_fin, count(*)
 FROM w GROUP BY 1
 """
 
+_RESTATED = f"""SELECT t.* REPLACE (u.estado AS estado, u.{LAT} AS {LAT})
+  FROM {TX} t JOIN ({APPLY_TRANSACTION_UPDATES}) u ON u.transaction_id = t.transaction_id"""
+
+RESTATE_HOURLY_METRICS = f"""
+WITH a AS ({HOURLY_METRICS}), d AS ({HOURLY_METRICS.replace(f"FROM {TX}", f"FROM ({_RESTATED})")})
+SELECT a.fecha, a.hora, a.num_transacciones,
+  a.num_transacciones_exitosas AS exitosas_antes, d.num_transacciones_exitosas AS exitosas_despues,
+  a.num_transacciones_fallidas AS fallidas_antes, d.num_transacciones_fallidas AS fallidas_despues,
+  a.tasa_error AS tasa_error_antes, d.tasa_error AS tasa_error_despues,
+  a.tiempo_promedio_procesamiento AS tiempo_promedio_antes, d.tiempo_promedio_procesamiento AS tiempo_promedio_despues
+FROM a JOIN d ON a.fecha = d.fecha AND a.hora = d.hora WHERE a IS DISTINCT FROM d
+"""
+
+CONCURRENT_LOAD = f"""
+WITH t AS (SELECT timestamp_inicio AS a, timestamp_completado AS b FROM {TX} WHERE timestamp_completado > timestamp_inicio),
+h AS (SELECT h, sum(epoch_us(least(b, h + INTERVAL 1 HOUR)) - epoch_us(greatest(a, h))) / 3.6e9 AS promedio
+      FROM (SELECT a, b, unnest(range(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS h FROM t) GROUP BY h),
+l AS (SELECT x, sum(sum(s)) OVER (ORDER BY x) AS n FROM (SELECT a AS x, 1 AS s FROM t UNION ALL SELECT b, -1 FROM t) GROUP BY x),
+c AS (SELECT h, x, n FROM h JOIN l ON date_trunc('hour', x) = h UNION ALL SELECT h, h, n FROM h ASOF JOIN l ON h >= x)
+SELECT h AS hora_inicio, CAST(max(n) AS BIGINT) AS pico, arg_min(x, (-n, x)) AS instante_pico, any_value(promedio) AS promedio
+FROM c JOIN h USING (h) GROUP BY h
+"""
+
+DAILY_LIMIT_BREACHES = f"""
+WITH l AS (SELECT regexp_extract(clave, '^limite_diario_(.*)_usd$', 1) AS nivel_verificacion, TRY_CAST(trim(valor) AS DECIMAL(15,2)) AS limite_usd
+           FROM configuracion_sistema),
+r AS (SELECT t.user_id, CAST(timestamp_inicio AS DATE) AS fecha, nivel_verificacion, limite_usd, monto_usd, transaction_id,
+        sum(monto_usd) OVER (PARTITION BY t.user_id, CAST(timestamp_inicio AS DATE) ORDER BY timestamp_inicio, transaction_id) AS suma,
+        row_number() OVER (PARTITION BY t.user_id, CAST(timestamp_inicio AS DATE) ORDER BY timestamp_inicio, transaction_id) AS k
+      FROM {TX} t JOIN usuarios u ON u.user_id = t.user_id JOIN l USING (nivel_verificacion) WHERE {OK} AND limite_usd IS NOT NULL)
+SELECT user_id, fecha, nivel_verificacion, limite_usd, CAST(sum(monto_usd) AS DECIMAL(25,2)) AS total_usd,
+  CAST(sum(monto_usd) - limite_usd AS DECIMAL(25,2)) AS exceso_usd, count(*) AS num_transacciones,
+  arg_min(transaction_id, k) FILTER (WHERE suma > limite_usd) AS transaccion_cruce
+FROM r GROUP BY user_id, fecha, nivel_verificacion, limite_usd HAVING sum(monto_usd) > limite_usd
+"""
+
 # Query name -> SQL.  Queries whose result is approximate by design, whose
 # choice among rows is left open, or whose output is a list of written files
 # have no entry.
@@ -915,6 +951,8 @@ ORDER BY cohorte, mes_actividad
 """
 
 BY_QUERY: dict[str, str] = {
+    "restate_hourly_metrics": RESTATE_HOURLY_METRICS, "concurrent_load": CONCURRENT_LOAD,
+    "daily_limit_breaches": DAILY_LIMIT_BREACHES,
     "settlement_lag": SETTLEMENT_LAG,
     "user_retention_cohorts": USER_RETENTION_COHORTS,
     "overview": OVERVIEW, "users_by_tier": USERS_BY_TIER, "top_active_users": TOP_ACTIVE_USERS,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def with_date_partition(df: DataFrame, ts: str = "timestamp_inicio", name: str = "fecha") -> DataFrame:
     """Add the date partition column derived from a timestamp."""
     return df.withColumn(name, F.to_date(ts))
+
+
+def replace_dates(df: DataFrame, path: str, date: str = "fecha") -> None:
+    """Replace in the table at ``path``, partitioned by ``date``, the dates that
+    ``df`` holds, and leave the files of all others alone.  ``df`` must hold the
+    whole content of its dates and must not be read from the table, so that a
+    failed run can be repeated."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(parts, date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date).parquet(path))
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
