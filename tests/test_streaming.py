@@ -7,11 +7,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import diff, rows_of
 from txlens.operators.changes import update_user_stats
 from txlens.operators.duckdb_sql import BY_QUERY
+from txlens.operators.rollups import hourly_metrics
 from txlens.plans import streams
 from txlens.schemas import CHANGES, TRANSACTIONS
 from txlens.sources.tables import read_table
@@ -24,30 +26,54 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def _batch_hourly(tx):
-    # The batch twin: the same aggregate on a static frame.
-    return M.hourly_window_metrics(tx)
+def _files(table):
+    return {d: set(os.listdir(f"{table}/{d}")) for d in os.listdir(table) if d.startswith("fecha=")}
 
 
 def test_hourly_stream_matches_batch_with_late_files_and_restart(spark, data_dir, scratch):
     tx = read_table(spark, os.path.join(data_dir, "sf0.01"), "transacciones")
-    src = f"{scratch}/transacciones.parquet"
+    src, out = f"{scratch}/transacciones.parquet", f"{scratch}/out"
+
+    def run():
+        stream = spark.readStream.schema(TRANSACTIONS).parquet(f"{src}/*")
+        M.keep_current(stream, M.hourly_window_metrics, f"{scratch}/pieces", out, f"{scratch}/ck").awaitTermination()
+
     # Late file first: rows from the last month arrive before the earlier ones.
-    late = tx.where(F.col("timestamp_inicio") >= "2024-12-01")
-    early = tx.where(F.col("timestamp_inicio") < "2024-12-01")
-    late.write.parquet(f"{src}/part=1")
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    stream = spark.readStream.schema(TRANSACTIONS).parquet(f"{src}/*")
-    M.write_complete(M.hourly_window_metrics(stream), out, ck).awaitTermination()
-    early.write.parquet(f"{src}/part=2")
+    tx.where(F.col("timestamp_inicio") >= "2024-12-01").write.parquet(f"{src}/part=1")
+    run()
+    first = _files(out)
+    tx.where(F.col("timestamp_inicio") < "2024-12-01").write.parquet(f"{src}/part=2")
+    run()
+    # Only the dates that the new rows belong to are written.
+    assert {d: f for d, f in _files(out).items() if d >= "fecha=2024-12-01"} == first
     # Re-delivered copies arrive again in a third file.
     tx.limit(50).write.parquet(f"{src}/part=3")
-    stream = spark.readStream.schema(TRANSACTIONS).parquet(f"{src}/*")
-    M.write_complete(M.hourly_window_metrics(stream), out, ck).awaitTermination()
+    run()
     got = spark.read.parquet(out)
-    want = _batch_hourly(tx)
-    assert not diff(rows_of(got.collect()), rows_of(want.select(*got.columns).collect()))
-    assert got.agg(F.sum("num_transacciones")).first()[0] == tx.select("transaction_id").distinct().count()
+    hour = F.timestamp_add("HOUR", F.col("hora"), F.col("fecha").cast("timestamp_ntz")).alias("ventana_inicio")
+    columns = [c for c in got.columns if c not in ("fecha", "ventana_inicio")]
+    want = hourly_metrics(tx).select(hour, *columns)
+    assert not diff(rows_of(got.select("ventana_inicio", *columns).collect()), rows_of(want.collect()))
+
+
+@pytest.mark.parametrize("lost", ["before", "after"])
+def test_a_batch_that_fails_counts_once(spark, data_dir, scratch, monkeypatch, lost):
+    folder, real = os.path.join(data_dir, "sf0.001"), M.replace_dates
+    args = (M.sliding_hour_metrics, f"{scratch}/pieces", f"{scratch}/out", f"{scratch}/ck", 1)
+
+    def failing(df, path):
+        if lost == "after":
+            real(df, path)
+        raise OSError("executor lost")
+
+    monkeypatch.setattr(M, "replace_dates", failing)
+    with pytest.raises(StreamingQueryException):
+        M.keep_current(M.stream_table(spark, folder, "transacciones"), *args).awaitTermination()
+    monkeypatch.undo()
+    M.keep_current(M.stream_table(spark, folder, "transacciones"), *args).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    want = M.sliding_hour_metrics(M.pieces(read_table(spark, folder, "transacciones").dropDuplicates(["transaction_id"])))
+    assert not diff(rows_of(got.select(want.columns).collect()), rows_of(want.collect()))
 
 
 def test_stream_jobs_match_sql(spark, data_dir):

@@ -9,6 +9,7 @@ instead of counting rows twice.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,22 +23,21 @@ def _root(spark: SparkSession, name: str, source: str) -> str:
     return work_path(spark, "streams", name, hashlib.sha1(source.encode()).hexdigest()[:16])
 
 
-def stream_hourly_metrics(spark: SparkSession, source: str) -> DataFrame:
+def _current_metrics(spark: SparkSession, source: str, name: str, metrics: Callable[[DataFrame], DataFrame], reach_back: int) -> DataFrame:
     apply_recommended_conf(spark)
     M.use_rocksdb_state(spark)
-    root = _root(spark, "metricas_horarias", source)
-    agg = M.hourly_window_metrics(M.stream_table(spark, source, "transacciones"))
-    M.write_complete(agg, f"{root}/tabla", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/tabla")
+    root = _root(spark, name, source)
+    tx = M.stream_table(spark, source, "transacciones")
+    M.keep_current(tx, metrics, f"{root}/piezas", f"{root}/metricas", f"{root}/avance", reach_back).awaitTermination()
+    return spark.read.parquet(f"{root}/metricas").drop("fecha")
+
+
+def stream_hourly_metrics(spark: SparkSession, source: str) -> DataFrame:
+    return _current_metrics(spark, source, "metricas_horarias", M.hourly_window_metrics, 0)
 
 
 def stream_last_hour(spark: SparkSession, source: str) -> DataFrame:
-    apply_recommended_conf(spark)
-    M.use_rocksdb_state(spark)
-    root = _root(spark, "ultima_hora", source)
-    agg = M.sliding_hour_metrics(M.stream_table(spark, source, "transacciones"))
-    M.write_complete(agg, f"{root}/tabla", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/tabla")
+    return _current_metrics(spark, source, "ultima_hora", M.sliding_hour_metrics, 1)
 
 
 def stream_user_stats(spark: SparkSession, source: str) -> DataFrame:
