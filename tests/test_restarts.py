@@ -56,6 +56,7 @@ def test_bounds_do_not_follow_the_planning_machine(spark, data_dir, monkeypatch,
 
 def test_json_is_one_whole_value(spark):
     # Texts made up for the test, some deliberately broken.
-    texts = {'{"a":1}': True, '{"a":1,"a":2}': True, "[1, 2]": True, "3": True, '{"a":1} x': False, '{"a":1}}': False, '{"a":': False, "": False}
+    texts = {'{"a":1}': True, '{"a":1,"a":2}': True, "[1, 2]": True, "3": True, '{"a":1} x': False, '{"a":1}}': False, '{"a":': False, "": False,
+             "1] x": False, '{"a":1}] oops': False, "{'a':1}": False, "1} x": False, '1, "b": 2': False, "1, 2": False, "null": True, '"a\\"]"': True, ' {"a": [1, {"b": null}]} ': True}
     df = spark.createDataFrame([(x,) for x in texts], "t string").select("t", _is_json(F.col("t")).alias("ok"))
     assert {r.t: r.ok for r in df.collect()} == texts

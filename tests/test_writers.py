@@ -7,10 +7,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as B
 from txlens.operators import changes as CH
+from txlens.plans import maintenance
 from txlens.sources import loaders as L
 from txlens.sources.tables import read_table
 
@@ -103,3 +105,27 @@ def test_dashboard_files_hold_their_reports(spark, data_dir):
     expected = bottlenecks.bottleneck_report(transactions(spark, src))
     back = spark.read.option("header", True).schema(expected.schema).csv(files["reporte cuellos botella"])
     assert same(rows_of(back.collect()), rows_of(expected.collect()))
+
+
+def test_a_snapshot_that_fails_leaves_the_former_one(spark, data_dir, tmp_path, monkeypatch):
+    small, root, real = os.path.join(data_dir, "sf0.001"), str(tmp_path / "root"), maintenance.write_parquet
+    rows = {r.tabla: r.filas for r in maintenance.snapshot_tables(spark, small, root).collect()}
+
+    def failing(df, path, *args, **kwargs):
+        if "metricas" in path:
+            raise OSError("executor lost")
+        real(df, path, *args, **kwargs)
+
+    other = tmp_path / "other"
+    for name in ("usuarios", "transacciones"):
+        read_table(spark, small, name).limit(5).write.parquet(f"{other}/{name}.parquet")
+    for fails in (True, True, False):
+        with monkeypatch.context() as m:
+            if fails:
+                m.setattr(maintenance, "write_parquet", failing)
+                with pytest.raises(OSError):
+                    maintenance.snapshot_tables(spark, str(other), root)
+            else:
+                rows = {r.tabla: r.filas for r in maintenance.snapshot_tables(spark, str(other), root).collect()}
+                assert rows["usuarios"] == 5
+        assert {name: maintenance.read_snapshot(spark, str(other), name, root).count() for name in rows} == rows

@@ -54,8 +54,14 @@ JSON_COLUMNS = {("logs_sistema", "detalles_json")}
 
 
 def _is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value; objects may repeat a key."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """Whether the text is exactly one JSON value; objects may repeat a key.
+
+    A text that closes its surroundings early can be one value inside an object
+    or inside a list, but not in both."""
+    inside = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), "k string, broken string",
+                         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return inside["broken"].isNull() & F.coalesce(listed, F.lit(False))
 
 
 def _rules_for(table: str) -> list[tuple[str, Column]]:

@@ -40,9 +40,14 @@ STANDARD_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {f.__name__: f
 )}
 
 
+#: Columns that the exported reports read.
+REPORTED = ("transaction_id", "user_id", "tipo_operacion", "cripto", "metodo_pago", "monto_usd", "comision_usd", "timestamp_inicio",
+            "tiempo_procesamiento", "estado", "motivo_fallo", "requiere_validacion_manual")
+
+
 def _once(spark: SparkSession, source: str) -> DataFrame:
     """The transactions without copies, written once for all reports of a job."""
-    tx, path = _tx(spark, source), new_run_path(spark, "transacciones_unicas")
+    tx, path = _tx(spark, source).select(*REPORTED), new_run_path(spark, "transacciones_unicas")
     tx.distinct().write.parquet(path)
     return mark_unique(spark.read.schema(tx.schema).parquet(path))
 

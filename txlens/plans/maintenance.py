@@ -24,7 +24,7 @@ from txlens.plans.common import users as _users
 from txlens.schemas import TRANSACTION_COLUMNS
 from txlens.session import apply_recommended_conf, new_run_path, work_path
 from txlens.sources import loaders as L
-from txlens.sources.files import write_parquet
+from txlens.sources.files import is_written, write_parquet
 from txlens.sources.tables import conform as conform_rows
 from txlens.sources.tables import one_per_transaction, table_path
 
@@ -39,6 +39,9 @@ def _all_tables(spark: SparkSession, source: str, names: tuple[str, ...]) -> dic
 
 # ---------------------------------------------------------------- loaders
 
+#: Tables that snapshots hold.
+SNAPSHOTS = ("usuarios", "transacciones", "metricas_operativas")
+
 # Insert time given to the incoming batch's omitted stamp columns.
 BATCH_AS_OF = "2025-01-01 00:00:00"
 
@@ -75,22 +78,41 @@ def hourly_metrics(spark: SparkSession, source: str) -> DataFrame:
     return out.select(*first, *[c for c in out.columns if c not in first])
 
 
-def snapshot_tables(spark: SparkSession, source: str) -> DataFrame:
-    """Full copies of users, transactions (partitioned by date) and the
-    hourly rollup, each replacing the previous copy; one row per copy with
-    its row count as written."""
-    root = work_path(spark, "snapshots", _source_key(source))
-    users = _users(spark, source)
+def _current_copy(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    """Folder and number of the newest complete copy under ``root``."""
+    copies = [(spark.read.parquet(f"{root}/{side}/informe").first()["copia"], f"{root}/{side}")
+              for side in ("a", "b") if is_written(spark, f"{root}/{side}/informe")]
+    number, path = max(copies, default=(0, None))
+    return path, number
+
+
+def snapshot_tables(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Full copies of users, transactions (partitioned by date) and the hourly
+    rollup, replacing the previous copies; one row per copy with its row count
+    as written.
+
+    Copies go to two folders under ``root`` in turn.  The new ones count from
+    when their report is written, last of all, so until then, and after a run
+    that fails, :func:`read_snapshot` still reads the previous copies."""
+    root = root or work_path(spark, "snapshots", _source_key(source))
+    current, number = _current_copy(spark, root)
+    path = f"{root}/b" if current == f"{root}/a" else f"{root}/a"
     tx = _tx(spark, source)
-    paths = {"usuarios": f"{root}/usuarios", "transacciones": f"{root}/transacciones",
-             "metricas_operativas": f"{root}/metricas_operativas"}
-    write_parquet(users, paths["usuarios"])
-    write_parquet(tx.withColumn("fecha", F.to_date("timestamp_inicio")), paths["transacciones"], ["fecha"],
-                  large=True)
-    write_parquet(hourly_rollup(tx), paths["metricas_operativas"], ["fecha"])
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("filas"))
-             .select(F.lit(name).alias("tabla"), "filas") for name, p in paths.items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    write_parquet(_users(spark, source), f"{path}/usuarios")
+    write_parquet(tx.withColumn("fecha", F.to_date("timestamp_inicio")), f"{path}/transacciones", ["fecha"], large=True)
+    write_parquet(hourly_rollup(tx), f"{path}/metricas_operativas", ["fecha"])
+    parts = [spark.read.parquet(f"{path}/{name}").agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas") for name in SNAPSHOTS]
+    report = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    write_parquet(report.withColumn("copia", F.lit(number + 1)), f"{path}/informe")
+    return spark.read.parquet(f"{path}/informe").drop("copia")
+
+
+def read_snapshot(spark: SparkSession, source: str, name: str, root: str | None = None) -> DataFrame:
+    """The newest complete copy of the table ``name``, one of SNAPSHOTS."""
+    path, _ = _current_copy(spark, root or work_path(spark, "snapshots", _source_key(source)))
+    if path is None:
+        raise FileNotFoundError(f"no complete copy of {name}")
+    return spark.read.parquet(f"{path}/{name}")
 
 
 # ------------------------------------------------------------ change jobs
