@@ -908,6 +908,34 @@ SELECT user_id, fecha, nivel_verificacion, limite_usd, CAST(sum(monto_usd) AS DE
 FROM r GROUP BY user_id, fecha, nivel_verificacion, limite_usd HAVING sum(monto_usd) > limite_usd
 """
 
+BACKTEST_AUTO_VALIDATION = f"""
+WITH v AS (SELECT transaction_id, arg_max_null(resultado, validacion_id) AS resultado, arg_max_null(tiempo_validacion, validacion_id) AS tiempo
+           FROM validaciones WHERE tipo_validacion = 'manual' GROUP BY transaction_id),
+r AS (SELECT coalesce('regla_' || regla, 'aprobada') AS decision, CASE WHEN v.transaction_id IS NULL THEN 'sin_validacion' ELSE v.resultado END AS resultado_registrado,
+        monto_usd, coalesce(v.tiempo, 0) AS tiempo FROM {_DECISIONS} d LEFT JOIN v ON v.transaction_id = d.transaction_id)
+SELECT decision, resultado_registrado, count(*) AS num_transacciones, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY decision) AS pct_decision,
+  CAST(sum(monto_usd) AS DECIMAL(25,2)) AS monto_usd, CAST(sum(tiempo) AS BIGINT) AS segundos_revision
+FROM r GROUP BY decision, resultado_registrado
+"""
+
+COMPONENT_IMPACT = f"""
+SELECT componente, con_error, count(*) AS num_transacciones, count(*) FILTER (WHERE {FAIL}) AS fallidas, {_err()} AS tasa_error_pct, avg({LAT}) AS tiempo_promedio_seg
+FROM (SELECT componente, transaction_id, bool_or(upper(nivel) IN ('ERROR', 'CRITICAL')) AS con_error FROM logs_sistema GROUP BY 1, 2) l
+JOIN {TX} t ON t.transaction_id = l.transaction_id GROUP BY componente, con_error
+"""
+
+FAILURE_RECOVERY = f"""
+WITH s AS (SELECT DISTINCT user_id, tipo_operacion, cripto, timestamp_inicio FROM {TX} WHERE {OK}),
+r AS (SELECT f.motivo_fallo, f.monto_usd, CASE WHEN s.timestamp_inicio <= f.timestamp_inicio + INTERVAL 24 HOUR
+        THEN date_diff('microsecond', f.timestamp_inicio, s.timestamp_inicio) / 1e6 END AS espera
+      FROM (SELECT * FROM {TX} WHERE {FAIL}) f ASOF LEFT JOIN s
+        ON s.user_id = f.user_id AND s.tipo_operacion = f.tipo_operacion AND s.cripto = f.cripto AND f.timestamp_inicio < s.timestamp_inicio)
+SELECT motivo_fallo, count(*) AS num_fallidas, count(espera) AS num_recuperadas, 100.0 * count(espera) / count(*) AS tasa_recuperacion_pct,
+  CAST(sum(monto_usd) AS DECIMAL(25,2)) AS monto_fallido_usd, CAST(coalesce(sum(monto_usd) FILTER (WHERE espera IS NULL), 0) AS DECIMAL(25,2)) AS monto_perdido_usd,
+  avg(espera) AS espera_promedio_seg
+FROM r GROUP BY motivo_fallo
+"""
+
 # Query name -> SQL.  Queries whose result is approximate by design, whose
 # choice among rows is left open, or whose output is a list of written files
 # have no entry.
@@ -952,7 +980,8 @@ ORDER BY cohorte, mes_actividad
 
 BY_QUERY: dict[str, str] = {
     "restate_hourly_metrics": RESTATE_HOURLY_METRICS, "concurrent_load": CONCURRENT_LOAD,
-    "daily_limit_breaches": DAILY_LIMIT_BREACHES,
+    "daily_limit_breaches": DAILY_LIMIT_BREACHES, "backtest_auto_validation": BACKTEST_AUTO_VALIDATION,
+    "component_impact": COMPONENT_IMPACT, "failure_recovery": FAILURE_RECOVERY,
     "settlement_lag": SETTLEMENT_LAG,
     "user_retention_cohorts": USER_RETENTION_COHORTS,
     "overview": OVERVIEW, "users_by_tier": USERS_BY_TIER, "top_active_users": TOP_ACTIVE_USERS,

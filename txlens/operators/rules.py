@@ -59,17 +59,25 @@ def decide(tier: Column, amount: Column, score: Column, method: Column,
         reason.alias("motivo"))
 
 
-def auto_validate(tx: DataFrame, users: DataFrame, max_amount: float = 10000,
-                  max_score: float = 30, tiers: tuple[str, ...] = SAFE_TIERS,
-                  methods: tuple[str, ...] = SAFE_METHODS) -> DataFrame:
-    """Decision for each finished transaction that requires manual review,
-    of a known user: approved automatically or sent to review."""
+def decided(tx: DataFrame, users: DataFrame, max_amount: float = 10000,
+            max_score: float = 30, tiers: tuple[str, ...] = SAFE_TIERS,
+            methods: tuple[str, ...] = SAFE_METHODS) -> DataFrame:
+    """Each finished transaction of a known user that requires manual review,
+    with its amount and the :func:`decide` struct ``d``."""
     rows = one_per_transaction(tx, "user_id", AMT, "score_fraude", "metodo_pago",
                                where=is_done() & (F.col("requiere_validacion_manual") == F.lit(True)))
     j = skew_safe_join(rows, users.select("user_id", "nivel_verificacion"), "user_id", "inner", counted=tx)
     d = decide(F.col("nivel_verificacion"), F.col(AMT), F.col("score_fraude"),
                F.col("metodo_pago"), max_amount, max_score, tiers, methods)
-    return j.select("transaction_id", d.alias("d")).select(
+    return j.select("transaction_id", AMT, d.alias("d"))
+
+
+def auto_validate(tx: DataFrame, users: DataFrame, max_amount: float = 10000,
+                  max_score: float = 30, tiers: tuple[str, ...] = SAFE_TIERS,
+                  methods: tuple[str, ...] = SAFE_METHODS) -> DataFrame:
+    """Decision for each finished transaction that requires manual review,
+    of a known user: approved automatically or sent to review."""
+    return decided(tx, users, max_amount, max_score, tiers, methods).select(
         "transaction_id", "d.resultado", "d.regla", "d.tiempo", "d.motivo")
 
 
