@@ -11,6 +11,9 @@ miss ("ann [at] example [dot] com"), and only ever adds spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +59,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             found.append(("email", start, domain.end()))
             done = domain.end()
         at = text.find("@", max(at + 1, done))
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(x := part.lstrip("0")) < 4 and int(x or 0) < 256 for part in m[0].split("."))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if 12 <= len(x := digits(m[0])) <= 19 and luhn(x)]
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits(m[0])) <= 15]
@@ -85,9 +88,8 @@ def stretches(text: str) -> list[list[tuple[int, int]]]:
     return [[words[j] for j in near[a:b]] for a, b in zip(cuts, cuts[1:])]
 
 
-def candidates(text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, int, int, np.ndarray]]:
-    """(first word, end word, start, end, features), punctuation cut off."""
-    found = []
+def candidates(text: str, words: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+    """(first word, end word, start, end, features), punctuation cut off, by first word."""
     for i in range(len(words)):
         for j in range(i + 1, min(len(words), i + MAX_WORDS) + 1):
             start, end = words[i][0], words[j - 1][1]
@@ -95,8 +97,7 @@ def candidates(text: str, words: list[tuple[int, int]]) -> list[tuple[int, int,
             if SIGN.search(span):
                 head, tail = re.match(r"[^\w+(\[]*", span).end(), re.search(r"[^\w)\]]*\Z", span).start()
                 if head < tail:
-                    found.append((i, j, start + head, start + tail, features(span[head:tail], j - i)))
-    return found
+                    yield i, j, start + head, start + tail, features(span[head:tail], j - i)
 
 
 def fit(texts: list[str], rounds: int = 30, rate: float = 0.5) -> np.ndarray:
@@ -106,7 +107,7 @@ def fit(texts: list[str], rounds: int = 30, rate: float = 0.5) -> np.ndarray:
         for spelled in {text, respelled(text)}:
             gold = {(a, b): kind for kind, a, b in (base_spans(text) if spelled == text else respelled_spans(text))}
             for words in stretches(spelled):
-                found = candidates(spelled, words)
+                found = list(candidates(spelled, words))
                 if found:
                     kind = [KINDS.index(gold[x[2], x[3]]) if (x[2], x[3]) in gold else -1 for x in found]
                     examples.append((len(words), found, np.array([x[4] for x in found]), np.array(kind)))
@@ -161,24 +162,38 @@ def best_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int]]:
     """The spans of the best-scoring division of each stretch of the text."""
     chosen = []
     for words in stretches(text):
-        best, back = [0.0] * (len(words) + 1), [None] * (len(words) + 1)
-        by_end = [[] for _ in best]
-        for x in candidates(text, words):
-            scores = weights @ x[4]
-            by_end[x[1]].append((scores.max(), KINDS[scores.argmax()], x))
-        for i in range(1, len(best)):
-            best[i] = best[i - 1]
-            for score, kind, x in by_end[i]:
-                if best[x[0]] + score > best[i]:
-                    best[i], back[i] = best[x[0]] + score, (kind, *x[:4])
+        # Candidates come by first word: what ends before it is settled, so none need be kept.
+        best, back = [0.0] + [-np.inf] * len(words), [None] * (len(words) + 1)
+        settled = 0
+
+        def settle(until: int) -> None:
+            nonlocal settled
+            while settled < until:
+                settled += 1
+                if best[settled] <= best[settled - 1]:
+                    best[settled], back[settled] = best[settled - 1], None
+
+        for first, end, *place, seen in candidates(text, words):
+            settle(first)
+            scores = weights @ seen
+            if best[first] + scores.max() > best[end]:
+                best[end], back[end] = best[first] + scores.max(), (f"likely_{KINDS[scores.argmax()]}", *place, first)
+        settle(len(words))
         i = len(words)
         while i:
             if back[i]:
-                chosen.append((f"likely_{back[i][0]}", back[i][3], back[i][4]))
-            i = back[i][1] if back[i] else i - 1
+                chosen.append(back[i][:3])
+            i = back[i][3] if back[i] else i - 1
     return chosen
 
 
+def apart(spans: list[tuple[str, int, int]], others: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The ``spans`` that touch none of the ``others``."""
+    others = sorted(others, key=lambda x: x[1])
+    starts, ends = [x[1] for x in others], [0, *accumulate((x[2] for x in others), max)]
+    return [x for x in spans if ends[bisect_left(starts, x[2])] <= x[1]]
+
+
 def private_spans(text: Column, weights: np.ndarray) -> Column:
     """All spans of each text: those of the patterns, and those of the model
     that touch none of them.  Null and empty texts have none."""
@@ -188,7 +203,7 @@ def private_spans(text: Column, weights: np.ndarray) -> Column:
         for text in texts:
             text = text.as_py() or ""
             base = base_spans(text)
-            more = [x for x in best_spans(text, weights) if all(x[2] <= a or b <= x[1] for _, a, b in base)] if weights.any() else []
+            more = apart(best_spans(text, weights), base) if weights.any() else []
             found.append(ordered(base + more, (*KINDS, *LIKELY)))
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
