@@ -14,7 +14,7 @@ from tests import builders as B
 from txlens.operators import changes as CH
 from txlens.plans import maintenance
 from txlens.sources import loaders as L
-from txlens.sources.tables import read_table
+from txlens.sources.tables import conform, read_table
 
 
 def test_ingest_quarantines_and_reruns_idempotently(spark):
@@ -129,3 +129,19 @@ def test_a_snapshot_that_fails_leaves_the_former_one(spark, data_dir, tmp_path,
                 rows = {r.tabla: r.filas for r in maintenance.snapshot_tables(spark, str(other), root).collect()}
                 assert rows["usuarios"] == 5
         assert {name: maintenance.read_snapshot(spark, str(other), name, root).count() for name in rows} == rows
+
+
+def test_a_delete_that_nothing_blocks_writes_what_is_left(spark, tmp_path):
+    source, run = tmp_path / "source", str(tmp_path / "run")
+    B.users(spark, [{"user_id": 1, "estado_cuenta": "cerrada"}, {"user_id": 2}]).write.parquet(f"{source}/usuarios.parquet")
+    facts = B.tx(spark, [{"transaction_id": i, "user_id": u} for i, u in ((1, 1), (1, 1), (2, 2), (3, 1), (4, 9))])
+    facts.write.parquet(f"{source}/transacciones.parquet")
+    checks = spark.createDataFrame([(i, t) for i, t in ((1, 1), (2, 2), (3, 3), (4, None))], "validacion_id long, transaction_id long")
+    conform(checks, "validaciones", "2025-01-01").write.parquet(f"{source}/validaciones.parquet")
+    log = conform(spark.createDataFrame([(1, 2, 2), (2, None, None)], "log_id long, transaction_id long, user_id long"), "logs_sistema", "2025-01-01")
+    log.write.parquet(f"{source}/logs_sistema.parquet")
+    report = {r.tabla: (r.filas, r.bloqueado) for r in maintenance.cascade_delete_users(spark, str(source), run).collect()}
+    assert report == {"usuarios": (1, False), "transacciones": (3, False), "validaciones": (2, False), "logs_sistema": (0, False)}
+    left = {name: sorted(r[0] for r in spark.read.parquet(f"{run}/{name}").select(key).collect())
+            for name, key in (("usuarios", "user_id"), ("transacciones", "transaction_id"), ("validaciones", "validacion_id"))}
+    assert left == {"usuarios": [2], "transacciones": [2, 4], "validaciones": [2, 4]}

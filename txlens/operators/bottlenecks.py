@@ -22,7 +22,7 @@ from txlens.functions.measures import (
     is_done, is_fail, money, period_of, round_half_away, safe_div,
 )
 from txlens.operators.analyses import hourly_cells
-from txlens.sources.tables import one_per_transaction
+from txlens.sources.tables import mark_unique, one_per_transaction
 
 LAT = "tiempo_procesamiento"
 AMT = "monto_usd"
@@ -250,12 +250,11 @@ def slow_tail_cost(tx: DataFrame, over: int = 300) -> DataFrame:
 
 # ------------------------------------------------------------- saturation
 
-def saturation_score(tx: DataFrame) -> DataFrame:
-    """Hours of the day ranked by load variability x relative latency x
-    relative error rate, from the (rounded) hourly cells.  The means over
-    hours are windows over the 24 hour rows."""
+def _saturation(tx: DataFrame) -> DataFrame:
+    """:func:`saturation_score` with each hour's number of transactions."""
     cells = hourly_cells(tx)
     per = cells.groupBy("hora").agg(
+        F.sum("num_transacciones").alias("num_transacciones"),
         round_half_away(F.avg("num_transacciones"), 2).alias("txn_promedio"),
         F.max("num_transacciones").alias("txn_maximo"),
         round_half_away(F.stddev_samp("num_transacciones"), 2).alias("txn_desviacion"),
@@ -266,22 +265,21 @@ def saturation_score(tx: DataFrame) -> DataFrame:
     score = (safe_div(F.col("txn_desviacion"), F.col("txn_promedio"))
              * safe_div(F.col("tiempo_promedio"), F.avg("tiempo_promedio").over(w))
              * safe_div(F.col("tasa_error"), F.avg("tasa_error").over(w)))
-    return (per.withColumn("score_saturacion", score)
-            .orderBy(F.desc_nulls_last("score_saturacion"), "hora"))
+    return per.withColumn("score_saturacion", score)
+
+
+def saturation_score(tx: DataFrame) -> DataFrame:
+    """Hours of the day ranked by load variability x relative latency x
+    relative error rate, from the (rounded) hourly cells.  The means over
+    hours are windows over the 24 hour rows."""
+    return _saturation(tx).drop("num_transacciones").orderBy(F.desc_nulls_last("score_saturacion"), "hora")
 
 
 def critical_hours(tx: DataFrame, k: int = 6) -> DataFrame:
     """The ``k`` most saturated hours and the transactions starting in them."""
-    top = (saturation_score(tx).where(F.col("score_saturacion").isNotNull())
-           .orderBy(F.desc("score_saturacion"), "hora").limit(k)
-           .select("hora", "score_saturacion"))
-    rows = one_per_transaction(tx, TS)
-    per_hour = rows.groupBy(hour_of(TS).alias("hora")).agg(
-        F.count(F.lit(1)).alias("num_transacciones"))
-    return (top.join(per_hour, "hora", "left")
-            .select("hora", "score_saturacion",
-                    F.coalesce("num_transacciones", F.lit(0)).alias("num_transacciones"))
-            .orderBy(F.desc("score_saturacion"), "hora"))
+    return (_saturation(tx).where(F.col("score_saturacion").isNotNull())
+            .select("hora", "score_saturacion", "num_transacciones")
+            .orderBy(F.desc("score_saturacion"), "hora").limit(k))
 
 
 # ----------------------------------------------------------------- reports
@@ -316,7 +314,9 @@ def bottleneck_report(tx: DataFrame) -> DataFrame:
 
 def bottleneck_report_extended(tx: DataFrame) -> DataFrame:
     """The bottleneck report plus an hourly-saturation row; hours rounded to
-    one decimal."""
+    one decimal.  Both parts start from the same rows without copies, which are
+    read and shuffled once."""
+    tx = mark_unique(one_per_transaction(tx, TS, "estado", LAT, AMT, MANUAL, "metodo_pago"))
     facts = bottleneck_facts(bottleneck_partials(tx))
     base = _report_rows(facts, F.lit("Método de Pago Lento"), lambda h: round_half_away(h, 1))
     sat = critical_hours(tx).agg(

@@ -10,6 +10,7 @@ partition), then writes a new snapshot; nothing is updated in place.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -174,15 +175,18 @@ def apply_retention(tx: DataFrame, as_of: str | dt.datetime = "2025-08-01 00:00:
     return out
 
 
-def cascade_delete(users: DataFrame, tx: DataFrame, validations: DataFrame,
-                   logs: DataFrame, doomed: DataFrame) -> dict[str, DataFrame]:
+def cascade_delete(users: DataFrame, tx: DataFrame, validations: DataFrame, logs: DataFrame, doomed: DataFrame,
+                   store: Callable[[DataFrame], DataFrame] = lambda df: df) -> dict[str, DataFrame]:
     """Rows covered by deleting the users in ``doomed`` (a ``user_id``
     column): the users, their transactions (copies count), those
     transactions' validations, and the log rows that block the delete
-    because logs do not cascade.  Returns one DataFrame per part."""
+    because logs do not cascade.  Returns one DataFrame per part.
+
+    ``store`` may write the ids of the users' transactions, which the other parts
+    build on, and read them back, so that they are looked up once."""
     ids = doomed.select("user_id").distinct()
     del_users = users.join(ids, "user_id", "left_semi")
-    del_tx = skew_safe_join(tx, ids, "user_id", "left_semi")
+    del_tx = store(skew_safe_join(tx.select("transaction_id", "user_id"), ids, "user_id", "left_semi").select("transaction_id"))
     del_tx_ids = del_tx.select("transaction_id").distinct()
     del_val = validations.join(del_tx_ids, "transaction_id", "left_semi")
     by_user = logs.join(ids, "user_id", "left_semi")

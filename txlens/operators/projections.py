@@ -15,7 +15,7 @@ from txlens.functions.measures import count_where, is_done, is_fail, safe_div
 from txlens.operators.rollups import executive_kpis
 from txlens.operators.rules import auto_validate, validation_stats
 from txlens.operators.joins import skew_safe_join
-from txlens.sources.tables import one_per_transaction
+from txlens.sources.tables import mark_unique, one_per_transaction
 
 LAT = "tiempo_procesamiento"
 
@@ -51,11 +51,13 @@ def automation_impact(tx: DataFrame, users: DataFrame, base: float = 0.15,
                       per_approval: float = 0.20, fallback: float = 0.22) -> DataFrame:
     """Latency, total hours and automation before and after adopting the
     automatic validation rules.  The reduction is ``base + per_approval x
-    approved share``, or ``fallback`` when nothing was validated."""
-    rows = one_per_transaction(tx, "user_id", LAT, where=is_done())
-    known = skew_safe_join(rows, users.select("user_id"), "user_id", "left_semi", counted=tx)
+    approved share``, or ``fallback`` when nothing was validated.  Finished
+    transactions are read once for both."""
+    done = mark_unique(one_per_transaction(tx, "user_id", LAT, "estado", "monto_usd", "score_fraude", "metodo_pago",
+                                           "requiere_validacion_manual", where=is_done()))
+    known = skew_safe_join(done.select("transaction_id", "user_id", LAT), users.select("user_id"), "user_id", "left_semi")
     pop = _one(known.agg(F.avg(LAT).alias("lat"), F.sum(LAT).alias("lat_sum")))
-    stats = _one(validation_stats(auto_validate(tx, users)))
+    stats = _one(validation_stats(auto_validate(done, users)))
     # Both sides have exactly one row.
     j = pop.join(F.broadcast(stats), "_k")
     a = F.col("tasa_automatizacion")

@@ -36,7 +36,11 @@ OPERATION_COUNTS = (
 
 def hourly_metrics(tx: DataFrame) -> DataFrame:
     """Hourly operations rollup over all states, one row per (fecha, hora)
-    with rows; empty hours are absent."""
+    with rows; empty hours are absent.
+
+    Users are counted apart from the other figures, from the same rows without
+    copies: a distinct count beside percentiles would keep a set of latencies
+    for every user of an hour."""
     rows = one_per_transaction(tx, "user_id", TS, "estado", LAT, AMT, "comision_usd",
                                "requiere_validacion_manual", "flagged_fraude",
                                "tipo_operacion")
@@ -45,7 +49,6 @@ def hourly_metrics(tx: DataFrame) -> DataFrame:
     flagged = count_where(F.col("flagged_fraude"))
     aggs = [
         n.alias("num_transacciones"),
-        F.countDistinct("user_id").alias("num_usuarios_activos"),
         exact_mean_rounded(LAT).alias("tiempo_promedio_procesamiento"),
         round_half_away(F.percentile(LAT, 0.5), 2).alias("tiempo_mediano_procesamiento"),
         round_half_away(F.percentile(LAT, 0.95), 2).alias("tiempo_p95_procesamiento"),
@@ -63,7 +66,11 @@ def hourly_metrics(tx: DataFrame) -> DataFrame:
     ]
     aggs += [count_where(F.col("tipo_operacion") == op).alias(name)
              for op, name in OPERATION_COUNTS]
-    return rows.groupBy(F.to_date(TS).alias("fecha"), hour_of(TS).alias("hora")).agg(*aggs)
+    hours = rows.groupBy(F.to_date(TS).alias("fecha"), hour_of(TS).alias("hora"))
+    users = hours.agg(F.countDistinct("user_id").alias("num_usuarios_activos")).withColumnsRenamed({"fecha": "_fecha", "hora": "_hora"})
+    both = hours.agg(*aggs).join(users, F.col("fecha").eqNullSafe(F.col("_fecha")) & F.col("hora").eqNullSafe(F.col("_hora")))
+    first = ["fecha", "hora", "num_transacciones", "num_usuarios_activos"]
+    return both.select(*first, *[c for c in both.columns if c not in (*first, "_fecha", "_hora")])
 
 
 def daily_trend(tx: DataFrame, critical: float = 10.0) -> DataFrame:

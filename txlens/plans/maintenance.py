@@ -186,14 +186,19 @@ def apply_retention(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(out).select(*TRANSACTION_COLUMNS)
 
 
-def cascade_delete_users(spark: SparkSession, source: str) -> DataFrame:
+def cascade_delete_users(spark: SparkSession, source: str, run: str | None = None) -> DataFrame:
     """Deletion report for closed accounts; the blocking log keys are
-    written, and the reduced snapshots only when nothing blocks."""
+    written to the folder ``run`` (a fresh one by default), and the reduced
+    snapshots only when nothing blocks."""
     t = _all_tables(spark, source, ("usuarios", "transacciones", "validaciones", "logs_sistema"))
     doomed = t["usuarios"].where(F.col("estado_cuenta") == "cerrada").select("user_id")
-    parts = CH.cascade_delete(t["usuarios"], t["transacciones"], t["validaciones"],
-                              t["logs_sistema"], doomed)
-    out = new_run_path(spark, "borrado_usuarios")
+    out = run or new_run_path(spark, "borrado_usuarios")
+
+    def store(ids: DataFrame) -> DataFrame:
+        write_parquet(ids, f"{out}/transacciones_borradas")
+        return spark.read.schema(ids.schema).parquet(f"{out}/transacciones_borradas")
+
+    parts = CH.cascade_delete(t["usuarios"], t["transacciones"], t["validaciones"], t["logs_sistema"], doomed, store)
     write_parquet(parts["logs_sistema"].select("log_id", "user_id", "transaction_id"), f"{out}/bloqueos")
     report = CH.cascade_delete_report(parts)
     write_parquet(report, f"{out}/reporte")

@@ -11,7 +11,16 @@ from txlens.operators import rules as RL
 from txlens.plans.common import transactions as _tx
 from txlens.plans.common import users as _users
 from txlens.session import new_run_path
-from txlens.sources.files import export_csv
+from txlens.sources.files import export_csv, write_parquet
+
+
+def _exported(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Compute a report once, export it as one CSV with a header, and return it."""
+    path = new_run_path(spark, name)
+    write_parquet(report.coalesce(1), f"{path}/datos")
+    report = spark.read.schema(report.schema).parquet(f"{path}/datos")
+    export_csv(report, f"{path}/csv", skip_empty=False)
+    return report
 
 
 # ------------------------------------------------------------- bottlenecks
@@ -62,9 +71,7 @@ def critical_hours(spark: SparkSession, source: str) -> DataFrame:
 
 def bottleneck_report(spark: SparkSession, source: str) -> DataFrame:
     """The four-row report, also exported as one CSV with a header."""
-    report = B.bottleneck_report(_tx(spark, source))
-    export_csv(report, new_run_path(spark, "reporte_cuellos_botella"), skip_empty=False)
-    return report
+    return _exported(spark, B.bottleneck_report(_tx(spark, source)), "bottleneck_report")
 
 
 def bottleneck_report_extended(spark: SparkSession, source: str) -> DataFrame:
@@ -147,9 +154,7 @@ def priority_workload(spark: SparkSession, source: str) -> DataFrame:
 
 def automation_impact(spark: SparkSession, source: str) -> DataFrame:
     """Before/after comparison, also exported as CSV with a header."""
-    result = P.automation_impact(_tx(spark, source), _users(spark, source))
-    export_csv(result, new_run_path(spark, "comparativa_before_after"), skip_empty=False)
-    return result
+    return _exported(spark, P.automation_impact(_tx(spark, source), _users(spark, source)), "automation_impact")
 
 
 def latency_error_projection(spark: SparkSession, source: str) -> DataFrame:
