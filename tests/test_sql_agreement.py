@@ -10,9 +10,9 @@ import pytest
 
 from tests.compare import diff, rows_of
 from txlens.operators.duckdb_sql import BY_QUERY
-from txlens.plans import analyses, exports, maintenance, outcomes, outlook, reports, streams, upkeep
+from txlens.plans import analyses, exports, maintenance, nightly, outcomes, outlook, reports, streams, upkeep
 
-JOB_MODULES = (analyses, reports, maintenance, streams, exports, outcomes, outlook, upkeep)
+JOB_MODULES = (analyses, reports, maintenance, streams, exports, nightly, outcomes, outlook, upkeep)
 TABLES = ("usuarios", "transacciones", "transacciones_lote", "cambios_transaccion", "validaciones",
           "logs_sistema", "configuracion_sistema")
 

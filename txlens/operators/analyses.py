@@ -392,8 +392,12 @@ def hourly_cells(tx: DataFrame) -> DataFrame:
     latency and error rate, each 2dp, plus the amount sum.
 
     The rounded values are what the hour-level reports average, as the
-    stored hourly rollup does.
+    stored hourly rollup does.  ``tx`` may also be that stored table
+    (``hourly_metrics``), so every report on hours can be made from either.
     """
+    if "tiempo_p95_procesamiento" in tx.columns:
+        return tx.select("fecha", "hora", "num_transacciones", F.col("tiempo_promedio_procesamiento").alias("tiempo_promedio"),
+                         F.col("tiempo_p95_procesamiento").alias("tiempo_p95"), "tasa_error", F.col("volumen_total_usd").alias("volumen_usd"))
     rows = one_per_transaction(tx, TS, "estado", LAT, AMT)
     n = F.count(F.lit(1))
     return rows.groupBy(F.to_date(TS).alias("fecha"), hour_of(TS).alias("hora")).agg(

@@ -936,6 +936,17 @@ SELECT motivo_fallo, count(*) AS num_fallidas, count(espera) AS num_recuperadas,
 FROM r GROUP BY motivo_fallo
 """
 
+NIGHTLY_REFRESH = f"""
+WITH s AS (SELECT * EXCLUDE (fecha), false AS nueva FROM ({INGEST_TRANSACTIONS})),
+n AS (SELECT * EXCLUDE (fecha), true AS nueva FROM ({INGEST_TRANSACTIONS.replace("transacciones", "transacciones_lote")})
+      WHERE transaction_id NOT IN (SELECT transaction_id FROM s) QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1),
+base AS (SELECT * FROM s UNION ALL SELECT * FROM n)
+SELECT CAST(b.timestamp_inicio AS DATE) AS fecha, count(*) AS num_transacciones, count(*) FILTER (WHERE b.nueva) AS nuevas,
+  count(*) FILTER (WHERE u.{OK}) AS exitosas, count(*) FILTER (WHERE u.{FAIL}) AS fallidas,
+  CAST(sum(b.monto_usd) AS DECIMAL(25,2)) AS volumen_total_usd, avg(u.{LAT}) AS tiempo_promedio_seg
+FROM base b JOIN ({APPLY_TRANSACTION_UPDATES.replace(TX, "base")}) u ON u.transaction_id = b.transaction_id GROUP BY 1
+"""
+
 # Query name -> SQL.  Queries whose result is approximate by design, whose
 # choice among rows is left open, or whose output is a list of written files
 # have no entry.
@@ -981,7 +992,7 @@ ORDER BY cohorte, mes_actividad
 BY_QUERY: dict[str, str] = {
     "restate_hourly_metrics": RESTATE_HOURLY_METRICS, "concurrent_load": CONCURRENT_LOAD,
     "daily_limit_breaches": DAILY_LIMIT_BREACHES, "backtest_auto_validation": BACKTEST_AUTO_VALIDATION,
-    "component_impact": COMPONENT_IMPACT, "failure_recovery": FAILURE_RECOVERY,
+    "nightly_refresh": NIGHTLY_REFRESH, "component_impact": COMPONENT_IMPACT, "failure_recovery": FAILURE_RECOVERY,
     "settlement_lag": SETTLEMENT_LAG,
     "user_retention_cohorts": USER_RETENTION_COHORTS,
     "overview": OVERVIEW, "users_by_tier": USERS_BY_TIER, "top_active_users": TOP_ACTIVE_USERS,

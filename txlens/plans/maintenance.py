@@ -29,7 +29,7 @@ from txlens.sources.tables import conform as conform_rows
 from txlens.sources.tables import one_per_transaction, table_path
 
 
-def _source_key(source: str) -> str:
+def source_key(source: str) -> str:
     return hashlib.sha1(source.encode()).hexdigest()[:16]
 
 
@@ -55,14 +55,14 @@ def conform(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ingest_transactions(spark: SparkSession, source: str) -> DataFrame:
-    key = _source_key(source)
+    key = source_key(source)
     return L.ingest_transactions(_tx(spark, source), _users(spark, source),
                                  work_path(spark, "tables", key, "transacciones"),
                                  work_path(spark, "quarantine", key, "transacciones"))
 
 
 def load_users(spark: SparkSession, source: str) -> DataFrame:
-    key = _source_key(source)
+    key = source_key(source)
     return L.load_users(_users(spark, source),
                         work_path(spark, "tables", key, "usuarios"),
                         work_path(spark, "quarantine", key, "usuarios"),
@@ -71,7 +71,7 @@ def load_users(spark: SparkSession, source: str) -> DataFrame:
 
 def hourly_metrics(spark: SparkSession, source: str) -> DataFrame:
     """The hourly metrics table, written partitioned by fecha (overwrite)."""
-    path = work_path(spark, "tables", _source_key(source), "metricas_operativas")
+    path = work_path(spark, "tables", source_key(source), "metricas_operativas")
     write_parquet(hourly_rollup(_tx(spark, source)), path, ["fecha"])
     out = spark.read.parquet(path)
     first = ["fecha", "hora"]
@@ -86,6 +86,14 @@ def _current_copy(spark: SparkSession, root: str) -> tuple[str | None, int]:
     return path, number
 
 
+def next_copy(spark: SparkSession, root: str) -> tuple[str, int]:
+    """Folder and number for the copy that follows the current one under ``root``:
+    the older of two folders.  The copy becomes the current one when its number is
+    written, as column ``copia`` of its table ``informe``."""
+    current, number = _current_copy(spark, root)
+    return f"{root}/b" if current == f"{root}/a" else f"{root}/a", number + 1
+
+
 def snapshot_tables(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Full copies of users, transactions (partitioned by date) and the hourly
     rollup, replacing the previous copies; one row per copy with its row count
@@ -94,22 +102,21 @@ def snapshot_tables(spark: SparkSession, source: str, root: str | None = None) -
     Copies go to two folders under ``root`` in turn.  The new ones count from
     when their report is written, last of all, so until then, and after a run
     that fails, :func:`read_snapshot` still reads the previous copies."""
-    root = root or work_path(spark, "snapshots", _source_key(source))
-    current, number = _current_copy(spark, root)
-    path = f"{root}/b" if current == f"{root}/a" else f"{root}/a"
+    root = root or work_path(spark, "snapshots", source_key(source))
+    path, number = next_copy(spark, root)
     tx = _tx(spark, source)
     write_parquet(_users(spark, source), f"{path}/usuarios")
     write_parquet(tx.withColumn("fecha", F.to_date("timestamp_inicio")), f"{path}/transacciones", ["fecha"], large=True)
     write_parquet(hourly_rollup(tx), f"{path}/metricas_operativas", ["fecha"])
     parts = [spark.read.parquet(f"{path}/{name}").agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas") for name in SNAPSHOTS]
     report = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    write_parquet(report.withColumn("copia", F.lit(number + 1)), f"{path}/informe")
+    write_parquet(report.withColumn("copia", F.lit(number)), f"{path}/informe")
     return spark.read.parquet(f"{path}/informe").drop("copia")
 
 
 def read_snapshot(spark: SparkSession, source: str, name: str, root: str | None = None) -> DataFrame:
-    """The newest complete copy of the table ``name``, one of SNAPSHOTS."""
-    path, _ = _current_copy(spark, root or work_path(spark, "snapshots", _source_key(source)))
+    """The newest complete copy of the table ``name``."""
+    path, _ = _current_copy(spark, root or work_path(spark, "snapshots", source_key(source)))
     if path is None:
         raise FileNotFoundError(f"no complete copy of {name}")
     return spark.read.parquet(f"{path}/{name}")
