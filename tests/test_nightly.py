@@ -11,7 +11,7 @@ from txlens.operators import analyses
 from txlens.operators.rollups import hourly_metrics
 from txlens.plans import nightly
 from txlens.plans.common import table
-from txlens.plans.maintenance import read_snapshot
+from txlens.sources.copies import read_copy
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def test_each_table_of_a_run(spark, source, tmp_path):
     root = str(tmp_path / "root")
 
     def read(name):
-        return read_snapshot(spark, source, name, root)
+        return read_copy(spark, root, name)
 
     totals = nightly.nightly_refresh(spark, source, root).collect()
     assert [(str(r.fecha), r.num_transacciones, r.nuevas, r.exitosas, r.tiempo_promedio_seg) for r in sorted(totals)] == [("2024-07-01", 3, 2, 3, 50.0), ("2024-07-02", 1, 1, 1, 60.0)]

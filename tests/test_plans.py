@@ -7,9 +7,9 @@ import os
 
 import pytest
 
-from txlens.plans import analyses, exports, maintenance, reports
+from txlens.plans import analyses, exports, maintenance, outcomes, outlook, reports
 
-JOB_MODULES = (analyses, reports, maintenance)
+JOB_MODULES = (analyses, reports, maintenance, outcomes, outlook)
 
 
 def plan_text(df) -> str:
@@ -29,7 +29,7 @@ def all_jobs():
 LAZY = [(n, f) for n, f in all_jobs() if n not in {
     "ingest_transactions", "load_users", "hourly_metrics", "snapshot_tables", "apply_transaction_updates",
     "update_user_stats", "ingest_transaction_batch", "apply_retention", "cascade_delete_users",
-    "bottleneck_report", "automation_impact"}]
+    "bottleneck_report", "automation_impact", "predict_failures"}]
 
 
 @pytest.mark.parametrize("name,job", LAZY, ids=[n for n, _ in LAZY])

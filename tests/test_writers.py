@@ -14,6 +14,7 @@ from tests import builders as B
 from txlens.operators import changes as CH
 from txlens.plans import maintenance
 from txlens.sources import loaders as L
+from txlens.sources.copies import read_copy
 from txlens.sources.tables import conform, read_table
 
 
@@ -128,7 +129,7 @@ def test_a_snapshot_that_fails_leaves_the_former_one(spark, data_dir, tmp_path,
             else:
                 rows = {r.tabla: r.filas for r in maintenance.snapshot_tables(spark, str(other), root).collect()}
                 assert rows["usuarios"] == 5
-        assert {name: maintenance.read_snapshot(spark, str(other), name, root).count() for name in rows} == rows
+        assert {name: read_copy(spark, root, name).count() for name in rows} == rows
 
 
 def test_a_delete_that_nothing_blocks_writes_what_is_left(spark, tmp_path):

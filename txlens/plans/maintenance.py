@@ -9,8 +9,6 @@ derived from the source, and are overwritten whole.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,21 +16,18 @@ from txlens.operators import changes as CH
 from txlens.operators import enrich as EN
 from txlens.operators import quality as Q
 from txlens.operators.rollups import hourly_metrics as hourly_rollup
-from txlens.plans.common import table
+from txlens.plans.common import source_key, table
 from txlens.plans.common import transactions as _tx
 from txlens.plans.common import users as _users
 from txlens.schemas import TRANSACTION_COLUMNS
 from txlens.session import apply_recommended_conf, new_run_path, work_path
 from txlens.sources import loaders as L
-from txlens.sources.files import is_written, write_parquet
+from txlens.sources.copies import next_copy
+from txlens.sources.files import write_parquet
 from txlens.sources.tables import conform as conform_rows
 from txlens.sources.tables import one_per_transaction, table_path
 
 
-def source_key(source: str) -> str:
-    return hashlib.sha1(source.encode()).hexdigest()[:16]
-
-
 def _all_tables(spark: SparkSession, source: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
     return {n: table(spark, source, n) for n in names}
 
@@ -78,30 +73,13 @@ def hourly_metrics(spark: SparkSession, source: str) -> DataFrame:
     return out.select(*first, *[c for c in out.columns if c not in first])
 
 
-def _current_copy(spark: SparkSession, root: str) -> tuple[str | None, int]:
-    """Folder and number of the newest complete copy under ``root``."""
-    copies = [(spark.read.parquet(f"{root}/{side}/informe").first()["copia"], f"{root}/{side}")
-              for side in ("a", "b") if is_written(spark, f"{root}/{side}/informe")]
-    number, path = max(copies, default=(0, None))
-    return path, number
-
-
-def next_copy(spark: SparkSession, root: str) -> tuple[str, int]:
-    """Folder and number for the copy that follows the current one under ``root``:
-    the older of two folders.  The copy becomes the current one when its number is
-    written, as column ``copia`` of its table ``informe``."""
-    current, number = _current_copy(spark, root)
-    return f"{root}/b" if current == f"{root}/a" else f"{root}/a", number + 1
-
-
 def snapshot_tables(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Full copies of users, transactions (partitioned by date) and the hourly
     rollup, replacing the previous copies; one row per copy with its row count
     as written.
 
-    Copies go to two folders under ``root`` in turn.  The new ones count from
-    when their report is written, last of all, so until then, and after a run
-    that fails, :func:`read_snapshot` still reads the previous copies."""
+    They are written beside the previous copies under ``root``, which
+    :func:`txlens.sources.copies.read_copy` reads until the new ones are whole."""
     root = root or work_path(spark, "snapshots", source_key(source))
     path, number = next_copy(spark, root)
     tx = _tx(spark, source)
@@ -114,14 +92,6 @@ def snapshot_tables(spark: SparkSession, source: str, root: str | None = None) -
     return spark.read.parquet(f"{path}/informe").drop("copia")
 
 
-def read_snapshot(spark: SparkSession, source: str, name: str, root: str | None = None) -> DataFrame:
-    """The newest complete copy of the table ``name``."""
-    path, _ = _current_copy(spark, root or work_path(spark, "snapshots", source_key(source)))
-    if path is None:
-        raise FileNotFoundError(f"no complete copy of {name}")
-    return spark.read.parquet(f"{path}/{name}")
-
-
 # ------------------------------------------------------------ change jobs
 
 def _previous(spark: SparkSession, run: str | None, first: DataFrame) -> tuple[DataFrame, int | None]:

@@ -10,10 +10,11 @@ from txlens.functions.measures import count_where, is_fail, is_ok, money
 from txlens.operators import analyses, bottlenecks
 from txlens.operators import changes as CH
 from txlens.operators.rollups import hourly_metrics
-from txlens.plans.common import table, transactions, users
-from txlens.plans.maintenance import BATCH_AS_OF, next_copy, source_key
+from txlens.plans.common import source_key, table, transactions, users
+from txlens.plans.maintenance import BATCH_AS_OF
 from txlens.schemas import TRANSACTION_COLUMNS
 from txlens.session import work_path
+from txlens.sources.copies import next_copy
 from txlens.sources.files import export_csv, write_parquet
 from txlens.sources.loaders import classify_transactions
 from txlens.sources.tables import conform, mark_unique, read_clean_transactions
@@ -45,8 +46,8 @@ def nightly_refresh(spark: SparkSession, source: str, root: str | None = None) -
     control totals per date.
 
     Everything is written beside the tables of the run before and counts from when
-    the totals are written, last of all: :func:`maintenance.read_snapshot` with this
-    ``root`` reads the tables ``transacciones``, ``usuarios``, ``metricas_operativas``,
+    the totals are written, last of all: :func:`txlens.sources.copies.read_copy` reads
+    from ``root`` the tables ``transacciones``, ``usuarios``, ``metricas_operativas``,
     ``cuarentena`` (rejected rows with the rule they break) and ``reenvios`` (ids sent
     again with other values) of the last complete run.
     """

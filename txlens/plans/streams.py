@@ -8,19 +8,18 @@ instead of counting rows twice.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlens.plans.common import table
+from txlens.plans.common import source_key, table
 from txlens.session import apply_recommended_conf, work_path
 from txlens.streaming import metrics as M
 from txlens.streaming.user_stats import run_user_stats
 
 
 def _root(spark: SparkSession, name: str, source: str) -> str:
-    return work_path(spark, "streams", name, hashlib.sha1(source.encode()).hexdigest()[:16])
+    return work_path(spark, "streams", name, source_key(source))
 
 
 def _current_metrics(spark: SparkSession, source: str, name: str, metrics: Callable[[DataFrame], DataFrame], reach_back: int) -> DataFrame:
