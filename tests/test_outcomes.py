@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tests.builders import at, tx
-from txlens.operators.outcomes import failure_recovery
+from txlens.operators.outcomes import failure_recovery, latency_attribution, measure_change_effect
 
 
 @pytest.mark.parametrize("hours", [1, 24])
@@ -36,3 +36,26 @@ def test_first_success_within_the_hours(spark, hours):
         r = got[reason]
         assert (r.num_fallidas, r.num_recuperadas, r.monto_perdido_usd) == (len(found), len(waits), sum(a for a, w in found if w is None))
         assert r.espera_promedio_seg == pytest.approx(sum(waits) / len(waits))
+
+
+def test_time_is_split_net_of_the_other_factors(spark):
+    draw, rows = random.Random(6), []
+    for _ in range(400):
+        peak, method = draw.random() < .6, draw.choice(("a", "b", "c"))
+        manual = draw.random() < (.8 if peak else .2)
+        # Whole effects without noise are found exactly, though the factors go together.
+        rows.append({"timestamp_inicio": at(20 if peak else 3), "metodo_pago": method, "requiere_validacion_manual": manual,
+                     "tiempo_procesamiento": 10 + 30 * peak - 4 * manual + {"a": 7, "b": 0, "c": 21}[method]})
+    facts = tx(spark, [*rows, {"tiempo_procesamiento": None}, {"requiere_validacion_manual": None}, {"estado": "pendiente"}])
+    got = {r.factor: r for r in latency_attribution(facts.union(facts)).collect()}
+    want = {"base": 10, "hora_pico": 30, "validacion_manual": -4, "metodo_pago: a": 7, "metodo_pago: b": 0, "metodo_pago: c": 21}
+    assert {k: r.efecto_seg for k, r in got.items()} == pytest.approx(want, abs=1e-9)
+    assert got["base"].num_transacciones == 400 and sum(r.horas for r in got.values()) == pytest.approx(sum(r["tiempo_procesamiento"] for r in rows) / 3600)
+    # Without peak hours their effect is unknown, and so is the rest.
+    assert {(r.efecto_seg, r.horas) for r in latency_attribution(tx(spark, [{"timestamp_inicio": at(3)}] * 3)).collect()} == {(None, None)}
+    assert [(r.factor, r.num_transacciones) for r in latency_attribution(tx(spark, [])).collect()] == [("base", 0), ("hora_pico", 0), ("validacion_manual", 0)]
+
+
+def test_a_change_without_transactions_around_it(spark):
+    got = measure_change_effect(tx(spark, [{"timestamp_inicio": at(3)}]), "2025-06-01").collect()
+    assert [tuple(r) for r in got] == [("tiempo_promedio_seg", *[None] * 5), ("tasa_error_pct", *[None] * 5)]

@@ -947,6 +947,20 @@ SELECT CAST(b.timestamp_inicio AS DATE) AS fecha, count(*) AS num_transacciones,
 FROM base b JOIN ({APPLY_TRANSACTION_UPDATES.replace(TX, "base")}) u ON u.transaction_id = b.transaction_id GROUP BY 1
 """
 
+MEASURE_CHANGE_EFFECT = f"""
+WITH t AS (SELECT *, timestamp_inicio >= TIMESTAMP '2024-10-01' AS d FROM {TX}
+           WHERE {DONE} AND timestamp_inicio >= TIMESTAMP '2024-09-01' AND timestamp_inicio < TIMESTAMP '2024-10-31'),
+x AS (SELECT 'tiempo_promedio_seg' AS metrica, {LAT} AS x, * FROM t WHERE {LAT} IS NOT NULL
+      UNION ALL SELECT 'tasa_error_pct', CASE WHEN {FAIL} THEN 100 ELSE 0 END, * FROM t),
+s AS (SELECT metrica, count(*) FILTER (WHERE NOT d) AS nb, count(*) FILTER (WHERE d) AS na, avg(x) FILTER (WHERE NOT d) AS mb, avg(x) FILTER (WHERE d) AS ma,
+        var_samp(x) FILTER (WHERE NOT d) AS vb, var_samp(x) FILTER (WHERE d) AS va
+      FROM x GROUP BY metrica, hour(timestamp_inicio), metodo_pago, requiere_validacion_manual),
+w AS (SELECT *, na / sum(na) OVER (PARTITION BY metrica) AS w FROM s WHERE na >= 2 AND nb >= 2),
+e AS (SELECT metrica, sum(w * (ma - mb)) AS efecto, sqrt(sum(w * w * (vb / nb + va / na))) AS error_estandar, sum(na) AS n FROM w GROUP BY metrica),
+m AS (SELECT metrica, avg(x) FILTER (WHERE NOT d) AS antes, avg(x) FILTER (WHERE d) AS despues, count(*) FILTER (WHERE d) AS n FROM x GROUP BY metrica)
+SELECT metrica, antes, despues, efecto, error_estandar, 100.0 * coalesce(e.n, 0) / nullif(m.n, 0) AS cobertura_pct FROM m LEFT JOIN e USING (metrica)
+"""
+
 # Query name -> SQL.  Queries whose result is approximate by design, whose
 # choice among rows is left open, or whose output is a list of written files
 # have no entry.
@@ -992,7 +1006,7 @@ ORDER BY cohorte, mes_actividad
 BY_QUERY: dict[str, str] = {
     "restate_hourly_metrics": RESTATE_HOURLY_METRICS, "concurrent_load": CONCURRENT_LOAD,
     "daily_limit_breaches": DAILY_LIMIT_BREACHES, "backtest_auto_validation": BACKTEST_AUTO_VALIDATION,
-    "nightly_refresh": NIGHTLY_REFRESH, "component_impact": COMPONENT_IMPACT, "failure_recovery": FAILURE_RECOVERY,
+    "measure_change_effect": MEASURE_CHANGE_EFFECT, "nightly_refresh": NIGHTLY_REFRESH, "component_impact": COMPONENT_IMPACT, "failure_recovery": FAILURE_RECOVERY,
     "settlement_lag": SETTLEMENT_LAG,
     "user_retention_cohorts": USER_RETENTION_COHORTS,
     "overview": OVERVIEW, "users_by_tier": USERS_BY_TIER, "top_active_users": TOP_ACTIVE_USERS,

@@ -1,11 +1,14 @@
-"""What became of transactions: after reviews, after logged errors, after failures."""
+"""What became of transactions: after reviews, logged errors, failures and changes."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.functions.measures import FAIL, count_where, err_pct, is_done, is_fail, is_ok, money, pct
+from txlens.functions.measures import FAIL, PEAK, count_where, err_pct, hour_of, instant, is_done, is_fail, is_ok, money, pct, period_of, safe_div
 from txlens.operators.load import micros
 from txlens.operators.rules import decided
 from txlens.sources.tables import one_per_transaction
@@ -65,3 +68,58 @@ def failure_recovery(tx: DataFrame, hours: int = 24) -> DataFrame:
     return done.groupBy("motivo_fallo").agg(
         n.alias("num_fallidas"), made_good.alias("num_recuperadas"), pct(made_good, n).alias("tasa_recuperacion_pct"), money(F.sum(AMT)).alias("monto_fallido_usd"),
         money(F.coalesce(F.sum(F.when(F.col("wait").isNull(), F.col(AMT))), F.lit(0))).alias("monto_perdido_usd"), (F.avg("wait") / 1e6).alias("espera_promedio_seg"))
+
+
+def measure_change_effect(tx: DataFrame, change_at: str | dt.datetime = "2024-10-01 00:00:00", days: int = 30) -> DataFrame:
+    """What a change at ``change_at`` did to latency and error rate: means of the
+    ``days`` before and after, and the difference with the mix of transactions held
+    equal, its standard error and the share of transactions it rests on.
+
+    Transactions are compared within segments of start hour, payment method and
+    manual review, which are weighted by their transactions after the change.  The
+    segments are a small table, so the transactions are read once."""
+    at, manual = instant(change_at), "requiere_validacion_manual"
+    start, end = (F.timestamp_add("DAY", F.lit(n), at) for n in (-days, days))
+    rows = one_per_transaction(tx, "estado", "tiempo_procesamiento", TS, "metodo_pago", manual, where=is_done() & (F.col(TS) >= start) & (F.col(TS) < end))
+    figures = {"tiempo_promedio_seg": F.col("tiempo_procesamiento").cast("double"), "tasa_error_pct": F.when(is_fail(), 100.0).otherwise(0.0)}
+    measures = [f(F.when(when, x)).alias(f"{name}_{period}_{i}") for i, x in enumerate(figures.values()) for period, when in (("b", F.col(TS) < at), ("a", F.col(TS) >= at))
+                for name, f in (("n", F.count), ("sum", F.sum), ("var", F.var_samp))]
+    segments = rows.groupBy(hour_of(TS), "metodo_pago", manual).agg(*measures)
+
+    results = []
+    for i, name in enumerate(figures):
+        n_b, sum_b, var_b, n_a, sum_a, var_a = (F.col(f"{x}_{period}_{i}") for period in "ba" for x in ("n", "sum", "var"))
+        compared = (n_b >= 2) & (n_a >= 2)
+        weight = F.sum(F.when(compared, n_a))
+        effect = F.sum(F.when(compared, n_a * (sum_a / n_a - sum_b / n_b)))
+        variance = F.sum(F.when(compared, n_a * n_a * (var_b / n_b + var_a / n_a)))
+        results.append(F.struct(
+            F.lit(name).alias("metrica"), safe_div(F.sum(sum_b), F.sum(n_b)).alias("antes"), safe_div(F.sum(sum_a), F.sum(n_a)).alias("despues"),
+            safe_div(effect, weight).alias("efecto"), safe_div(F.sqrt(variance), weight).alias("error_estandar"),
+            F.when(F.sum(n_a) > 0, pct(F.coalesce(weight, F.lit(0)), F.sum(n_a))).alias("cobertura_pct")))
+    return segments.agg(F.array(*results).alias("r")).select(F.explode("r").alias("r")).select("r.*")
+
+
+def latency_attribution(tx: DataFrame) -> DataFrame:
+    """Total processing time split over peak hours, manual review and payment
+    methods, each net of the others, by least squares; the rest is the base.
+
+    The transactions are reduced to counts and sums per combination of the three,
+    a table of a few rows per payment method, which determines the solution."""
+    manual, lat = "requiere_validacion_manual", "tiempo_procesamiento"
+    rows = one_per_transaction(tx, TS, lat, manual, "metodo_pago", where=is_done() & F.col(lat).isNotNull() & F.col(manual).isNotNull())
+    cells = rows.groupBy((period_of(hour_of(TS)) == PEAK).alias("pico"), manual, "metodo_pago").agg(F.count(F.lit(1)).alias("n"), F.sum(lat).alias("suma")).collect()
+    methods = sorted({c.metodo_pago for c in cells})
+    n = np.array([c.n for c in cells], float)
+    applies = np.array([[c.pico, c[manual], *(c.metodo_pago == m for m in methods)] for c in cells], float).reshape(len(cells), 2 + len(methods))
+    effects: list[float | None] = [None] * (3 + len(methods))
+    # Each transaction has one method, so the methods' effects hold the constant.
+    if cells and np.linalg.matrix_rank(applies) == applies.shape[1]:
+        root = np.sqrt(n)
+        solved = np.linalg.lstsq(applies * root[:, None], np.array([c.suma for c in cells], float) / root, rcond=None)[0]
+        base = solved[2:].min()
+        effects = [float(x) for x in (base, *solved[:2], *(solved[2:] - base))]
+    names = ["base", "hora_pico", "validacion_manual", *(f"metodo_pago: {m}" for m in methods)]
+    counts = [int(x) for x in (n.sum(), *(n @ applies))]
+    out = [(name, k, e, None if e is None else e * k / 3600) for name, k, e in zip(names, counts, effects)]
+    return tx.sparkSession.createDataFrame(out, "factor string, num_transacciones long, efecto_seg double, horas double")

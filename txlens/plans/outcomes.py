@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txlens.operators import outcomes
@@ -18,3 +20,11 @@ def component_impact(spark: SparkSession, source: str) -> DataFrame:
 
 def failure_recovery(spark: SparkSession, source: str, hours: int = 24) -> DataFrame:
     return outcomes.failure_recovery(transactions(spark, source), hours)
+
+
+def measure_change_effect(spark: SparkSession, source: str, change_at: str | dt.datetime = "2024-10-01 00:00:00", days: int = 30) -> DataFrame:
+    return outcomes.measure_change_effect(transactions(spark, source), change_at, days)
+
+
+def latency_attribution(spark: SparkSession, source: str) -> DataFrame:
+    return outcomes.latency_attribution(transactions(spark, source))
