@@ -19,15 +19,15 @@ from txlens.llm.words import documents
 from txlens.session import new_run_path
 
 #: Name a new version whenever a rule changes: its texts are then scanned anew.
-RULES = "1"
+RULES = "2"
 BASE = ("assign", "access", "hex")
 KINDS = (*BASE, "private_key", "url_login")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]{0,20}PRIVATE KEY-----)?")
-URL_LOGIN = re.compile(r"://[^\s:/@]{1,100}:[^\s:/@]{1,100}@")
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]*PRIVATE KEY-----)?")
+URL_LOGIN = re.compile(r"://[^\s:/@]++:[^\s:/@]++@")
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
