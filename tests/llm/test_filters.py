@@ -166,6 +166,23 @@ def test_passages_with_changed_words(spark):
     assert len(whole) == len(want), {i: found[i] for i in want if i not in whole}
 
 
+def test_chains():
+    def score(chain: list) -> int:
+        return passages.MATCH_GAIN * len(chain) - sum(i + j - x - y for (x, y), (i, j) in zip(chain, chain[1:]))
+
+    for seed in range(60):
+        draw = random.Random(seed)
+        matches = [(draw.randrange(200), draw.randrange(200)) for _ in range(draw.randrange(1, 40))]
+        best: dict = {}
+        for x, y in sorted(matches):
+            best[x, y] = passages.MATCH_GAIN + max([0, *(s - (x - i) - (y - j) for (i, j), s in best.items() if i < x and j < y)])
+        found = passages.chains(matches)
+        assert score(found[0]) == max(best.values())
+        assert sorted(m for chain in found for m in chain) == sorted(set(matches))
+        assert all(x < i and y < j for chain in found for (x, y), (i, j) in zip(chain, chain[1:]))
+    assert passages.chains([]) == []
+
+
 def test_common_words():
     for seed in range(40):
         draw = random.Random(seed)
