@@ -1003,11 +1003,36 @@ GROUP BY u.cohorte, s.usuarios_cohorte, a.mes_actividad
 ORDER BY cohorte, mes_actividad
 """
 
+STATE_FLOW = """
+WITH t AS (SELECT DISTINCT transaction_id, estado, coalesce(timestamp_completado, timestamp_inicio) AS desde, monto_usd FROM transacciones),
+events AS (
+  SELECT transaction_id, -1 AS nth, estado, desde FROM t
+  UNION ALL
+  SELECT DISTINCT transaction_id, cambio_id, estado, registrado_en FROM cambios_transaccion SEMI JOIN t USING (transaction_id)),
+states AS (
+  SELECT * FROM events
+  QUALIFY nth = -1 OR estado IS DISTINCT FROM lag(estado) OVER (PARTITION BY transaction_id ORDER BY nth)),
+steps AS (
+  SELECT transaction_id, nth, estado AS estado_nuevo,
+         lag(estado) OVER w AS estado_anterior, date_diff('microsecond', lag(desde) OVER w, desde) / 1e6 AS segundos
+  FROM states WINDOW w AS (PARTITION BY transaction_id ORDER BY nth)),
+amounts AS (
+  SELECT estado_anterior, estado_nuevo, count(*) AS num_transacciones, sum(monto_usd) AS monto_usd
+  FROM (SELECT DISTINCT transaction_id, estado_anterior, estado_nuevo FROM steps WHERE nth >= 0) JOIN t USING (transaction_id)
+  GROUP BY ALL)
+SELECT s.estado_anterior, s.estado_nuevo, count(*) AS num_pasos, any_value(a.num_transacciones) AS num_transacciones,
+       any_value(a.monto_usd)::DECIMAL(25,2) AS monto_usd,
+       quantile_cont(segundos, 0.5) AS mediana_seg, quantile_cont(segundos, 0.95) AS p95_seg
+FROM steps s JOIN amounts a ON s.estado_anterior IS NOT DISTINCT FROM a.estado_anterior AND s.estado_nuevo IS NOT DISTINCT FROM a.estado_nuevo
+WHERE nth >= 0
+GROUP BY s.estado_anterior, s.estado_nuevo
+"""
+
 BY_QUERY: dict[str, str] = {
     "restate_hourly_metrics": RESTATE_HOURLY_METRICS, "concurrent_load": CONCURRENT_LOAD,
     "daily_limit_breaches": DAILY_LIMIT_BREACHES, "backtest_auto_validation": BACKTEST_AUTO_VALIDATION,
     "measure_change_effect": MEASURE_CHANGE_EFFECT, "nightly_refresh": NIGHTLY_REFRESH, "component_impact": COMPONENT_IMPACT, "failure_recovery": FAILURE_RECOVERY,
-    "settlement_lag": SETTLEMENT_LAG,
+    "settlement_lag": SETTLEMENT_LAG, "state_flow": STATE_FLOW,
     "user_retention_cohorts": USER_RETENTION_COHORTS,
     "overview": OVERVIEW, "users_by_tier": USERS_BY_TIER, "top_active_users": TOP_ACTIVE_USERS,
     "latency_by_hour": LATENCY_BY_HOUR, "slow_transactions": SLOW_TRANSACTIONS,

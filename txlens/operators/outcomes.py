@@ -123,3 +123,31 @@ def latency_attribution(tx: DataFrame) -> DataFrame:
     counts = [int(x) for x in (n.sum(), *(n @ applies))]
     out = [(name, k, e, None if e is None else e * k / 3600) for name, k, e in zip(names, counts, effects)]
     return tx.sparkSession.createDataFrame(out, "factor string, num_transacciones long, efecto_seg double, horas double")
+
+
+def state_flow(tx: DataFrame, changes: DataFrame) -> DataFrame:
+    """How transactions move between states: per pair of states the steps, the
+    transactions that took them, their amount (each once), and the median and
+    95th percentile of the seconds that the earlier state had lasted.
+
+    The stored state holds from completion or, without one, from the start.
+    Changes follow in order of ``cambio_id``; one that keeps the state is no
+    step.  Times that are unknown are left out.
+    """
+    stored = one_per_transaction(tx, "estado", TS, "timestamp_completado", AMT).select(
+        "transaction_id", AMT, F.col("estado").alias("_estado"), F.coalesce("timestamp_completado", TS).alias("_desde"))
+    changed = changes.select("cambio_id", "transaction_id", "estado", "registrado_en").distinct()
+    in_order = Window.partitionBy("transaction_id").orderBy("cambio_id")
+    first = F.row_number().over(in_order) == 1
+    rows = changed.join(stored, "transaction_id").withColumn("estado_anterior", F.when(first, F.col("_estado")).otherwise(F.lag("estado").over(in_order)))
+    steps = rows.where(~F.col("estado_anterior").eqNullSafe(F.col("estado"))).select(
+        "estado_anterior", F.col("estado").alias("estado_nuevo"), AMT,
+        F.timestamp_diff("MICROSECOND", F.when(first, F.col("_desde")).otherwise(F.lag("registrado_en").over(in_order)), F.col("registrado_en")).alias("micros"),
+        (F.row_number().over(Window.partitionBy("transaction_id", "estado_anterior", "estado").orderBy("cambio_id")) == 1).alias("once"))
+    seconds = F.col("micros") / 1e6
+    return steps.groupBy("estado_anterior", "estado_nuevo").agg(
+        F.count(F.lit(1)).alias("num_pasos"),
+        F.count_if("once").alias("num_transacciones"),
+        F.sum(F.when(F.col("once"), F.col(AMT))).cast("decimal(25,2)").alias(AMT),
+        F.percentile(seconds, F.lit(0.5)).alias("mediana_seg"),
+        F.percentile(seconds, F.lit(0.95)).alias("p95_seg"))

@@ -28,3 +28,7 @@ def measure_change_effect(spark: SparkSession, source: str, change_at: str | dt.
 
 def latency_attribution(spark: SparkSession, source: str) -> DataFrame:
     return outcomes.latency_attribution(transactions(spark, source))
+
+
+def state_flow(spark: SparkSession, source: str) -> DataFrame:
+    return outcomes.state_flow(transactions(spark, source), table(spark, source, "cambios_transaccion"))
