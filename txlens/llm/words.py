@@ -17,6 +17,7 @@ from txlens.session import new_run_path
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes of text that one vectorised step handles; bounds a task's memory.
 STEP_BYTES = 8_000_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def word_count(text: Column) -> Column:
@@ -30,9 +31,15 @@ def documents(spark: SparkSession, source: str) -> DataFrame:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it
-    back: computed once, its lineage ends there, and it outlives executors."""
-    path = new_run_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    back: computed once, its lineage ends there, and it outlives executors.
+    What was shuffled for it is deleted as soon as it is written."""
+    path, conf = new_run_path(df.sparkSession, "llm", name), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
