@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tests.builders import at, tx
-from txlens.operators.outcomes import failure_recovery, latency_attribution, measure_change_effect
+from txlens.operators.outcomes import failure_recovery, latency_attribution, measure_change_effect, state_flow
 
 
 @pytest.mark.parametrize("hours", [1, 24])
@@ -59,3 +59,13 @@ def test_time_is_split_net_of_the_other_factors(spark):
 def test_a_change_without_transactions_around_it(spark):
     got = measure_change_effect(tx(spark, [{"timestamp_inicio": at(3)}]), "2025-06-01").collect()
     assert [tuple(r) for r in got] == [("tiempo_promedio_seg", *[None] * 5), ("tasa_error_pct", *[None] * 5)]
+
+
+def test_changes_that_keep_a_state_are_no_steps(spark):
+    transactions = tx(spark, [{"transaction_id": 1, "estado": "pendiente", "timestamp_inicio": at(0), "timestamp_completado": None, "monto_usd": 10}] * 2)
+    changes = spark.createDataFrame(
+        [(i, t, state, at(0) + dt.timedelta(seconds=s)) for i, t, state, s in (
+            (1, 1, "pendiente", 5), (2, 1, "exitosa", 60), (2, 1, "exitosa", 60), (3, 1, "exitosa", 70), (4, 1, "pendiente", 100), (5, 1, "exitosa", 90), (6, 2, "exitosa", 9))],
+        "cambio_id long, transaction_id long, estado string, registrado_en timestamp_ntz")
+    found = {tuple(x)[:2]: (x.num_pasos, x.num_transacciones, int(x.monto_usd), x.mediana_seg) for x in state_flow(transactions, changes).collect()}
+    assert found == {("pendiente", "exitosa"): (2, 1, 10, 25.0), ("exitosa", "pendiente"): (1, 1, 10, 40.0)}
