@@ -61,6 +61,17 @@ def test_pack(docs, texts):
     assert packing.pack_documents(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_packed_sequences_hold_their_tokens(spark):
+    texts = ["one two three", None, "four " * 1500]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), TOKENIZER).collect()
+    sequences, tokenizer = defaultdict(bytes), Tokenizer.from_file(f"{TOKENIZER}.json")
+    for row in sorted(rows, key=lambda x: x.offset):
+        assert len(sequences[row.sequence_id]) == 4 * row.offset and len(row.ids) == 4 * row.length
+        sequences[row.sequence_id] += row.ids
+    want = [x for text in texts for x in tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END]]
+    assert Counter(np.frombuffer(b"".join(sequences.values()), "<u4").tolist()) == Counter(want)
+
+
 def test_best_fit_uses_each_slot_once():
     counts = {7: 5, 5: 9, 3: 4, 2: 11, 1: 6}
     used = Counter()

@@ -158,12 +158,14 @@ def checksum(ids: pa.Array) -> pa.Array:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Where each piece of ``docs`` goes: (doc_id, piece, start, length,
-    ids_crc32, sequence_id, offset)."""
+    """The packed sequences of ``docs``, piece by piece: (doc_id, piece, start,
+    length, ids, ids_crc32, sequence_id, offset).  A sequence is the ``ids`` of
+    its pieces, little-endian 32-bit numbers, joined in order of ``offset``."""
     cut = stored(pieces(docs, tokenizer), "pieces")
-    return pack(cut.select("row", "doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"))).drop("row")
+    return pack(cut.withColumn("ids_crc32", checksum("ids"))).drop("row")
 
 
 def packing_report(spark: SparkSession, source: str) -> DataFrame:
-    """All documents packed with the tokenizer in the TOKENIZER_DIR folder."""
-    return pack_documents(documents(spark, source), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    """Where the pieces of all documents go, with a checksum of their tokens, by
+    the tokenizer in the TOKENIZER_DIR folder."""
+    return pack_documents(documents(spark, source), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)).drop("ids")
