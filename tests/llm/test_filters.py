@@ -84,6 +84,19 @@ def test_simhash(spark):
         assert spark.createDataFrame([(own,)], "own array<string>").select(lines.simhash("own")).first()[0] % 2**64 == bits
 
 
+def test_simhashes_of_lines(spark):
+    rows = [(i, i // 2, prose(i // 2, n)) for i, n in enumerate((1, 1, 2, 2, 9, 9, 300, 300))]
+    found = spark.createDataFrame(rows, "row long, line long, normal string").withColumn("n_words", F.size(F.split("normal", " ")))
+    want = {(x.line, x.bits) for x in found.select("line", F.split("normal", " ").alias("own")).select("line", lines.simhash("own").alias("bits")).collect()}
+    assert {tuple(x) for x in lines.simhashes(found).collect()} == want and len(want) == 4
+
+
+def test_common_word_pairs_bring_no_lines_together(spark):
+    rows = [(f"of the in to a and is it {prose(i, 12)}".split(),) for i in range(30)]
+    sketches = [set(x[0]) for x in spark.createDataFrame(rows, "own array<string>").select(lines.sketch("own")).collect()]
+    assert all(len(x) == lines.SKETCH for x in sketches) and not any(a & b for a, b in combinations(sketches, 2))
+
+
 def test_repeated_lines(docs, texts):
     cleaned = lines.remove_repeated(docs)
     assert cleaned.columns == docs.columns
