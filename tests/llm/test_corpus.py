@@ -132,6 +132,14 @@ def test_language_model(docs, texts):
     assert language_model.log_scores(docs.limit(0)).count() == 0
 
 
+def test_each_gram_is_counted_in_one_pass(spark):
+    text = spark.createDataFrame([("a b a b c " * 3 + "d e f g",)], "text string")
+    passes = [text.select(F.inline(language_model.grams(F.col("text"), 3, turn))).collect() for turn in range(language_model.PASSES)]
+    found = [x.gram for own in passes for x in own]
+    assert len(set(found)) == len(found) == 7 + 8 + 9 and sum(x.times for own in passes for x in own) == 19 + 18 + 17
+    assert max(map(len, passes)) < len(found)
+
+
 def test_nearest(spark):
     draw = np.random.default_rng(1)
     vectors = {i: draw.integers(-9, 9, 6).astype(float).tolist() for i in range(300)} | {i: [1.0] * 6 for i in range(300, 400)} | {400: [], 401: [5.0]}

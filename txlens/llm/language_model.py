@@ -11,6 +11,7 @@ and one join with the counts.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,14 @@ from txlens.llm.words import documents, split_words, steps, stored, word_count
 BACKOFF = 0.4
 #: Words of the longest n-grams, two or more.
 ORDER = 3
+#: N-grams are counted in so many passes by hash, to bound the disk they take.
+PASSES = 4
 
 
-def grams(text: Column, order: int) -> Column:
-    """Each text's distinct n-grams of up to ``order`` words, as hashes, with
-    the times they occur and the weight of their log count in the text's score;
-    A-Z lower-cased."""
+def grams(text: Column, order: int, turn: int) -> Column:
+    """Each text's distinct n-grams of up to ``order`` words that pass ``turn``
+    counts, as hashes, with the times they occur and the weight of their log
+    count in the text's score; A-Z lower-cased."""
     @F.arrow_udf("array<struct<gram: long, times: int, weight: int>>")
     def count(texts: pa.Array) -> pa.Array:
         grams, times, weights, sizes = [], [], [], []
@@ -49,10 +52,12 @@ def grams(text: Column, order: int) -> Column:
                         share[-1] += i == order - 2
                     all_mers.append(mers)
                     shares.append(share)
-                distinct, which, often = np.unique(np.concatenate(all_mers or [mers]), return_inverse=True, return_counts=True)
+                own, share = np.concatenate(all_mers or [mers]), np.concatenate(shares or [[]])
+                now = (own >> np.uint64(32)) % np.uint64(PASSES) == turn
+                distinct, which, often = np.unique(own[now], return_inverse=True, return_counts=True)
                 grams.append(distinct.view(np.int64))
                 times.append(often)
-                weights.append(np.bincount(which, np.concatenate(shares or [[]]), len(distinct)))
+                weights.append(np.bincount(which, share[now], len(distinct)))
                 sizes.append(len(distinct))
         columns = [pa.array(np.concatenate(x or [[]]).astype(kind)) for x, kind in ((grams, np.int64), (times, np.int32), (weights, np.int32))]
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.StructArray.from_arrays(columns, ["gram", "times", "weight"]))
@@ -71,9 +76,12 @@ def log_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", backoff
     sized = stored(sized.groupBy("id").agg(
         F.sum("n").alias("n_words"), F.count_if(F.col("n") > 0).alias("texts"), F.sum(F.col("short") * (2 * order - 1 - F.col("short")) / 2).alias("steps")), "sizes")
     total = sized.agg(F.sum("n_words")).first()[0] or 1
-    own = docs.select(F.col(key).alias("id"), F.explode(grams(F.col(text), order)).alias("g")).select("id", "g.*")
-    counts = stored(own.groupBy("gram").agg(F.sum("times").alias("count")).where("count > 1"), "counts")  # the log of 1 adds nothing
-    sums = own.where("weight <> 0").join(counts, "gram").groupBy("id").agg(F.sum(F.col("weight") * F.log("count")).alias("sum"))
+    parts = []
+    for turn in range(PASSES):
+        own = docs.select(F.col(key).alias("id"), F.explode(grams(F.col(text), order, turn)).alias("g")).select("id", "g.*")
+        counts = stored(own.groupBy("gram").agg(F.sum("times").alias("count")).where("count > 1"), "counts")  # the log of 1 adds nothing
+        parts.append(stored(own.where("weight <> 0").join(counts, "gram").groupBy("id").agg(F.sum(F.col("weight") * F.log("count")).alias("sum")), "sums"))
+    sums = reduce(DataFrame.union, parts).groupBy("id").agg(F.sum("sum").alias("sum"))
     found = docs.select(F.col(key).alias("id")).join(sized, "id", "left").join(sums, "id", "left")
     score = F.coalesce("sum", F.lit(0.0)) + F.col("steps") * math.log(backoff) - F.col("texts") * math.log(total)
     return found.select(F.col("id").alias(key), F.coalesce("n_words", F.lit(0)).alias("n_words"), F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("score"))
