@@ -53,6 +53,18 @@ def test_components(spark):
     assert len(found) == len(own) and dict(map(tuple, found)) == own
 
 
+def test_alike_rows_are_compared_once_each(spark):
+    compared = []
+
+    def confirm(pairs):
+        compared.extend(pairs.collect())
+        return pairs
+
+    postings = spark.createDataFrame([(i, bucket, 1) for i in range(20) for bucket in range(6)], "id long, bucket long, weight long")
+    assert {tuple(x) for x in groups.linked(postings, confirm).collect()} == {(i, 0) for i in range(20)}
+    assert len(compared) == 19
+
+
 def sets(text: str | None, size: int) -> set:
     own = words("".join(x.lower() if "A" <= x <= "Z" else x for x in text or ""))
     return {tuple(own[i : i + size]) for i in range(max(1, len(own) - size + 1))} if own else set()
