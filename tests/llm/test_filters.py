@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose, words
 from txlens.llm import groups, lines, near_duplicates, passages, quality
+from txlens.llm.words import stored
 
 
 def test_longest_repeats():
@@ -65,6 +67,18 @@ def test_alike_rows_are_compared_once_each(spark):
     assert len(compared) == 19
 
 
+def test_tables_made_to_compare_rows_are_deleted(spark):
+    made = []
+
+    def confirm(pairs):
+        made.append(stored(pairs, "candidates"))
+        return made[-1]
+
+    postings = spark.createDataFrame([(i, i // 4, 1) for i in range(20)], "id long, bucket long, weight long")
+    assert groups.linked(postings, confirm).count() == 20
+    assert made and not any(os.path.exists(x.removeprefix("file://")) for x in made[0].inputFiles())
+
+
 def sets(text: str | None, size: int) -> set:
     own = words("".join(x.lower() if "A" <= x <= "Z" else x for x in text or ""))
     return {tuple(own[i : i + size]) for i in range(max(1, len(own) - size + 1))} if own else set()
