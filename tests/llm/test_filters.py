@@ -189,6 +189,16 @@ def test_passages_with_parts_in_earlier_documents(spark):
     assert [tuple(x) for x in found] == [(3, 2, 70, 130, 70, 130, 60)]
 
 
+def test_passages_that_an_earlier_document_lacks_the_edges_of(spark):
+    rows, want = [], set()
+    for cut in range(1, 12):
+        shared = prose(cut, 50).split()
+        for part in (shared[cut:], shared[:-cut], shared[cut // 2 : cut // 2 - cut], shared, shared):
+            rows.append((len(rows), " ".join([prose(100 + len(rows), 70), *part, prose(500 + len(rows), 70)])))
+        want.add((len(rows) - 1, len(rows) - 2, 70, 120, 70, 120, 50))
+    assert {tuple(x) for x in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == want
+
+
 def test_passages_with_changed_words(spark):
     rows, want = [], {}
     for i in range(60):
