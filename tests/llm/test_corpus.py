@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -72,6 +73,14 @@ def test_packed_sequences_hold_their_tokens(spark):
     assert Counter(np.frombuffer(b"".join(sequences.values()), "<u4").tolist()) == Counter(want)
 
 
+def test_tokens_of_texts_in_any_script():
+    draw, encode, tokenizer = random.Random(3), packing._encoder(TOKENIZER), Tokenizer.from_file(f"{TOKENIZER}.json")
+    for letters in (" \n\t ab'sZ9.<|>", " \n ab's9é\x85\x1cß", " \n ab's9éİ中🙂’"):
+        for _ in range(300):
+            text = "".join(draw.choice(letters) for _ in range(draw.randrange(60)))
+            assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_best_fit_uses_each_slot_once():
     counts = {7: 5, 5: 9, 3: 4, 2: 11, 1: 6}
     used = Counter()

@@ -43,26 +43,31 @@ def _encoder(name: str):
     """A function from a text to its token ids, as uint32 bytes.
 
     ``name`` is the path of a byte-level BPE vocabulary without its suffix:
-    .json as a tokenizer, .tiktoken as ranks.  A space that precedes a visible
-    character is never joined to what stands before it, so a text is the sum of
-    its chunks cut there, and chunks seen before needn't be encoded again.  New
-    ones take the faster ranks where both sides agree on the kinds of letters.
+    .json as a tokenizer, .tiktoken as ranks.  Texts take the faster ranks where
+    both sides agree on the kinds of letters.  Others are encoded in chunks: a
+    space that precedes a visible character is never joined to what stands
+    before it, so a text is the sum of its chunks cut there, and chunks seen
+    before needn't be encoded again.
     """
     tokenizer, known = Tokenizer.from_file(f"{name}.json"), {}
     with open(f"{name}.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    def plain(text: str) -> bool:
+        return (text.isascii() or max(text) < "\u0250") and "<|" not in text
+
     def learn(chunk: str) -> bytes:
         if chunk not in known:
             if len(known) > KNOWN_CHUNKS:
                 known.clear()
-            plain = max(chunk, default="") < "\u0250" and "<|" not in chunk
-            ids = fast.encode_ordinary(chunk) if plain else tokenizer.encode(chunk, add_special_tokens=False).ids
+            ids = fast.encode_ordinary(chunk) if plain(chunk) else tokenizer.encode(chunk, add_special_tokens=False).ids
             known[chunk] = array("I", ids).tobytes()
         return known[chunk]
 
     def encode(text: str) -> bytes:
+        if plain(text):
+            return array("I", fast.encode_ordinary(text)).tobytes()
         chunks = (" " + text).replace(" ", "\0 ").split("\0")[1:] if "\0" not in text and not LOOSE_SPACE.search(text) else CHUNK.split(" " + text)
         chunks[0] = chunks[0][1:]
         try:
