@@ -79,6 +79,19 @@ def test_tables_made_to_compare_rows_are_deleted(spark):
     assert made and not any(os.path.exists(x.removeprefix("file://")) for x in made[0].inputFiles())
 
 
+def test_rows_that_cannot_be_linked_are_not_compared(spark):
+    compared = []
+
+    def confirm(pairs):
+        compared.extend(pairs.collect())
+        return pairs
+
+    postings = spark.createDataFrame([(i, 0, 1, i % 4) for i in range(40)], "id long, bucket long, weight long, traits long")
+    found = groups.linked(postings, confirm, lambda a, b: F.col(a) == F.col(b)).collect()
+    assert {tuple(x) for x in found} == {(i, i % 4) for i in range(40)}
+    assert compared and all(a % 4 == b % 4 for a, b in compared)
+
+
 def sets(text: str | None, size: int) -> set:
     own = words("".join(x.lower() if "A" <= x <= "Z" else x for x in text or ""))
     return {tuple(own[i : i + size]) for i in range(max(1, len(own) - size + 1))} if own else set()
@@ -102,6 +115,18 @@ def test_near_duplicates(docs, texts):
     assert {x.doc_id for x in kept.collect()} - {None} == {i for i in texts if component[i] == i}
 
 
+def test_lines_within_the_edit_distance_have_similar_traits(spark):
+    base, rows = [prose(i, 5 + 9 * i) for i in range(12)] + ["é中🙂 ß" * 90, "a" * 3000], []
+    for seed, line in enumerate(base):
+        draw, changed = random.Random(seed), list(line)
+        for _ in range(len(line) // 10):
+            changed[draw.randrange(len(changed))] = draw.choice(["", "q", "7", "中"])
+        rows += [(line, "".join(changed)), (line, prose(seed + 100, 5 + 9 * seed).translate(str.maketrans("aeiou", "vwxyz")))]
+    pairs = spark.createDataFrame(rows, "a string, b string").select("a", "b", lines.traits(F.col("a")).alias("traits_a"), lines.traits(F.col("b")).alias("traits_b"))
+    found = pairs.select(F.expr("levenshtein(a, b) <= greatest(length(a), length(b)) div 10").alias("close"), lines.may_be_close("traits_a", "traits_b").alias("near")).collect()
+    assert [tuple(x) for x in found] == [(True, True), (False, False)] * len(base)
+
+
 def test_simhash(spark):
     for n in (1, 7, 200):
         own = [f"w{i * i}" for i in range(n)]
