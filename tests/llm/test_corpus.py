@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -149,6 +150,15 @@ def test_each_gram_is_counted_in_one_pass(spark):
     assert max(map(len, passes)) < len(found)
 
 
+def test_grams_of_neighbouring_texts_are_counted_together(spark):
+    texts = spark.createDataFrame([("a b c",)] * 50 + [("d e",), (None,), ("",)], "text string").coalesce(1)
+    found = [x for turn in range(language_model.PASSES) for x in language_model.gram_counts(texts, 3, turn).collect()]
+    assert len({x.gram for x in found}) == 6 and {x["count"] for x in found} == {50}
+    own = pa.array(["a", "b", "ab", "ba", "a", "é", "x" * 3000, "x" * 3001], pa.large_string())
+    hashes = language_model.word_hashes(own).tolist()
+    assert len(set(hashes)) == 7 and hashes[0] == hashes[4] and hashes[2:5] == language_model.word_hashes(own[2:5]).tolist()
+
+
 def test_nearest(spark):
     draw = np.random.default_rng(1)
     vectors = {i: draw.integers(-9, 9, 6).astype(float).tolist() for i in range(300)} | {i: [1.0] * 6 for i in range(300, 400)} | {400: [], 401: [5.0]}
