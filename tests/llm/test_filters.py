@@ -115,6 +115,20 @@ def test_near_duplicates(docs, texts):
     assert {x.doc_id for x in kept.collect()} - {None} == {i for i in texts if component[i] == i}
 
 
+def test_similar_sets_have_similar_parities(spark):
+    own = [prose(1, 300).split() for _ in range(8)]
+    for i, text in enumerate(own):
+        text[: 12 * i] = prose(50 + i, 12 * i).split()
+    marked = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(own)], "id long, text string").select("id", near_duplicates.signed(F.col("text"), 2).alias("s"))
+    marked = marked.select("id", F.struct(F.col("s.n_shingles").alias("n"), "s.parity").alias("traits"))
+    pairs = marked.toDF("a", "traits_a").join(marked.toDF("b", "traits_b"), F.expr("a < b"))
+    near = {tuple(x) for x in pairs.where(near_duplicates.may_be_similar("traits_a", "traits_b", 80)).select("a", "b").collect()}
+    shingles = [sets(" ".join(x), 2) for x in own]
+    alike = {(a, b): len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b]) for a, b in combinations(range(8), 2)}
+    assert {pair for pair, share in alike.items() if share >= 0.8} <= near
+    assert near.isdisjoint(pair for pair, share in alike.items() if share < 0.6)
+
+
 def test_lines_within_the_edit_distance_have_similar_traits(spark):
     base, rows = [prose(i, 5 + 9 * i) for i in range(12)] + ["é中🙂 ß" * 90, "a" * 3000], []
     for seed, line in enumerate(base):

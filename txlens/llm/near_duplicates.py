@@ -5,12 +5,14 @@ hashes.  Texts with equal sets form one class at once.  The signature's
 coordinates are posted as (coordinate, value) pairs; two classes that agree in
 at least ``MATCHES`` coordinates must share one outside the ``MATCHES - 1``
 most frequent postings of either, so those frequent ones are skipped.
-Candidates that agree in enough coordinates are confirmed on their full sets.
+Of two classes that share a posting, the sizes of their sets and some parity
+bits tell most of those that are not similar enough.  Candidates that agree in
+enough coordinates are confirmed on their full sets.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from txlens.llm.words import documents, split_words, steps, stored
 COORDINATES = 24
 #: Pairs of similarity 0.8 agree in fewer coordinates with probability 1e-7.
 MATCHES = 8
+#: Longs of the parity bits that tell sets apart without their texts.
+PARITIES = 8
 FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -55,16 +59,22 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)) | (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32))
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of some hundred bits."""
+    odd = np.bincount((shingles >> np.uint64(40)) % np.uint64(64 * PARITIES), minlength=64 * PARITIES) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def signed(text: Column, size: int) -> Column:
-    """A struct for each text: n_shingles, a digest of the set, and the
-    signature as one number for each coordinate and value."""
-    @F.arrow_udf("n_shingles long, digest binary, signature array<long>")
+    """A struct for each text: n_shingles, a digest of the set, the
+    signature as one number for each coordinate and value, and parity bits."""
+    @F.arrow_udf("n_shingles long, digest binary, signature array<long>, parity array<long>")
     def sign(texts: pa.Array) -> pa.Array:
-        sets = [(len(x), xxhash.xxh3_128_digest(x.tobytes()), _signature(x)) if len(x) else (0, None, None) for x in shingle_sets(texts, size)]
-        n, digest, signature = zip(*sets) if sets else ((), (), ())
+        sets = [(len(x), xxhash.xxh3_128_digest(x.tobytes()), _signature(x), _parity(x)) if len(x) else (0, None, None, None) for x in shingle_sets(texts, size)]
+        n, digest, signature, parity = zip(*sets) if sets else ((), (), (), ())
         return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array([None if x is None else x.astype(np.int64) for x in signature], pa.list_(pa.int64()))],
-            ["n_shingles", "digest", "signature"])
+            [pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array([None if x is None else x.astype(np.int64) for x in signature], pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))],
+            ["n_shingles", "digest", "signature", "parity"])
 
     return sign(text)
 
@@ -79,13 +89,20 @@ def similar(a: Column, b: Column, size: int, percent: int) -> Column:
     return compare(a, b)
 
 
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sets with the traits ``a`` and ``b`` can share ``percent`` of
+    their joint shingles.  Each bit that differs stands for one shingle or more
+    that only one of them has, so no similar pair is lost."""
+    n, other = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITIES)])
+    return (100 * F.least(n, other) >= percent * F.greatest(n, other)) & ((100 + percent) * apart <= (100 - percent) * (n + other))
+
+
 def _confirm(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     def side(df: DataFrame, key: str) -> DataFrame:
         return df.select(*[F.col(x).alias(key if x == "id" else f"{x}_{key}") for x in df.columns])
 
-    close = pairs.join(side(classes, "a"), "a").join(side(classes, "b"), "b").where(
-        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & (F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES)).select("a", "b")
+    close = pairs.join(side(classes, "a"), "a").join(side(classes, "b"), "b").where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES).select("a", "b")
     close = stored(close, "candidates")
     needed = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
     texts = stored(texts.join(needed, "id", "left_semi"), "texts")
@@ -106,18 +123,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     marked = docs.select("id", signed(F.col("text"), size).alias("s")).select("id", "s.*")
     marked = stored(marked, "signatures")
     classes = stored(marked.where("id is not null and n_shingles > 0").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")), "classes")
+        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("parity").alias("parity")), "classes")
 
-    posted = classes.select("id", F.explode("signature").alias("bucket"))
+    posted = classes.select("id", F.struct("n", "parity").alias("traits"), F.explode("signature").alias("bucket"))
     often = posted.groupBy("bucket").agg(F.count("*").alias("often")).where("often > 1")
     own = Window.partitionBy("id")
     postings = posted.join(often, "bucket").select(
-        "id", "bucket", F.sum("often").over(own).alias("weight"),
+        "id", "bucket", "traits", F.sum("often").over(own).alias("weight"),
         F.row_number().over(own.orderBy(F.desc("often"), "bucket")).alias("place")).where(F.col("place") >= MATCHES).drop("place")
-    groups = linked(postings, partial(_confirm, classes=classes.drop("digest"), texts=docs, size=size, percent=percent))
+    groups = linked(postings, partial(_confirm, classes=classes.select("id", "signature"), texts=docs, size=size, percent=percent), partial(may_be_similar, percent=percent))
 
     groups = classes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    found = marked.drop("signature").join(groups, "digest", "left")
+    found = marked.drop("signature", "parity").join(groups, "digest", "left")
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
